@@ -153,3 +153,6 @@ def unseen_keys(lines: DataFrame, city_dim: DataFrame, item_dim: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+CUSTOMER_COLUMNS = ("id", "customer_id", "first_name", "last_name", "city_id")

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailymart.operators import dimensions, facts, gates, retention, staging
+from dailymart.operators import dimensions, facts, gates, quality, reports, retention, staging
 from dailymart.operators.dedup import dedup_file_lines
 from dailymart.plans.context import LandingContext
 from dailymart.sources.tables import Landing
@@ -156,3 +156,161 @@ def retention_by_iso_year(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_monthly(spark: SparkSession, root: str) -> DataFrame:
     return retention.retention_monthly(LandingContext(spark, root).staged_lines)
+
+
+# --- audits ------------------------------------------------------------------------------
+
+def unique_violations(spark: SparkSession, root: str) -> DataFrame:
+    lf = Landing(spark, root)
+    return quality.unique_violations(lf.orders, lf.activity)
+
+
+def null_violations(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    fact = facts.sales_fact(ctx.staged_lines, ctx.calendar)
+    return quality.null_violations(ctx.staged_lines, fact)
+
+
+def _star_schema(ctx: LandingContext):
+    lines, lf = ctx.staged_lines, ctx.landing
+    d_city, _ = dimensions.city_dimension(lines, lf.city_dim)
+    d_item, _ = dimensions.item_dimension(lines, lf.item_dim)
+    added, _ = dimensions.customer_dimension_insert(lines, lf.customer_dim)
+    updated = dimensions.customer_dimension_update(lines, lf.customer_dim)
+    d_customer = updated.select(*dimensions.CUSTOMER_COLUMNS).unionByName(added.select(*dimensions.CUSTOMER_COLUMNS))
+    return d_city, d_item, d_customer
+
+
+def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    d_city, d_item, d_customer = _star_schema(ctx)
+    fact = facts.sales_fact(ctx.staged_lines, ctx.calendar)
+    return quality.orphan_keys(fact, d_city, d_item, d_customer, ctx.calendar)
+
+
+def domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.domain_violations(Landing(spark, root).orders)
+
+
+def file_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.file_schema_check(Landing(spark, root).landed_files)
+
+
+def cross_day_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.cross_day_key_conflicts(Landing(spark, root).orders)
+
+
+def off_day_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.off_day_lines(Landing(spark, root).orders)
+
+
+def status_values_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.status_values_audit(Landing(spark, root).orders)
+
+
+def late_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_file_arrivals(Landing(spark, root).landed_files)
+
+
+def distinct_customer_count(spark: SparkSession, root: str) -> DataFrame:
+    return quality.distinct_customer_count(Landing(spark, root).orders)
+
+
+def first_day_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    lf = ctx.landing
+    return quality.first_day_name_conflicts(ctx.staged_lines, lf.city_dim, lf.item_dim, lf.customer_dim)
+
+
+# --- reports -----------------------------------------------------------------------------
+
+def _item_dimension(ctx: LandingContext) -> DataFrame:
+    dim, _ = dimensions.item_dimension(ctx.staged_lines, ctx.landing.item_dim)
+    return dim
+
+
+def item_refund_rate(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    return reports.item_refund_rate(ctx.staged_lines, _item_dimension(ctx))
+
+
+def ignored_item_renames(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    return reports.ignored_item_renames(ctx.staged_lines, _item_dimension(ctx))
+
+
+def ignored_customer_renames(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    return reports.ignored_customer_renames(ctx.staged_lines, ctx.landing.customer_dim)
+
+
+def weekly_net_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_net_revenue_by_city(LandingContext(spark, root).staged_lines)
+
+
+def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_order_summary(LandingContext(spark, root).staged_lines)
+
+
+def top_customers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_customers_by_revenue(LandingContext(spark, root).staged_lines)
+
+
+def customer_city_history(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_city_history(LandingContext(spark, root).staged_lines)
+
+
+def price_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_snapshot_changes(Landing(spark, root).prices)
+
+
+def activity_action_daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.activity_action_daily(LandingContext(spark, root).staged_activity)
+
+
+def refunds_without_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return reports.refunds_without_purchase(LandingContext(spark, root).staged_lines)
+
+
+def purchase_activity_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    return reports.purchase_activity_reconciliation(ctx.staged_activity, ctx.staged_lines)
+
+
+def research_category_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return reports.research_category_weekly(LandingContext(spark, root).staged_research)
+
+
+def research_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    return reports.research_reconciliation(ctx.staged_research, ctx.staged_lines)
+
+
+def unit_price_vs_list(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    return reports.unit_price_vs_list(ctx.staged_lines, ctx.landing.prices)
+
+
+def daily_new_customers(spark: SparkSession, root: str) -> DataFrame:
+    ctx = LandingContext(spark, root)
+    return reports.daily_new_customers(ctx.staged_lines, ctx.landing.customer_dim)
+
+
+def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return reports.city_name_variants(LandingContext(spark, root).staged_lines)
+
+
+def weekly_repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_repeat_buyers(LandingContext(spark, root).staged_lines)
+
+
+def approx_daily_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_daily_distinct_customers(Landing(spark, root).orders)
+
+
+def approx_weekly_item_customers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_weekly_item_customers(LandingContext(spark, root).staged_lines)
+
+
+def approx_item_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_item_amount_quantiles(LandingContext(spark, root).staged_lines)
