@@ -43,7 +43,7 @@ ranked AS (
 ),
 staged AS (
     SELECT uniq_id, ds, date_time, city_id, city_name, customer_id, first_name, last_name, item_id,
-           item_name, quantity, CAST(payment_amount AS DECIMAL(10,2)) AS payment_amount, status, row_label,
+           item_name, quantity, TRY_CAST(payment_amount AS DECIMAL(10,2)) AS payment_amount, status, row_label,
            CASE WHEN status = 'refunded' THEN -payment_amount ELSE payment_amount END AS signed
     FROM ranked WHERE rn = 1 AND (payment_amount IS NULL OR abs(payment_amount) < 100000000)
 ),
@@ -140,7 +140,7 @@ WHERE customer_id NOT IN (SELECT customer_id FROM customer_dim) GROUP BY custome
 # New keys of a one-name dimension with ids after the prior maximum in (first_ds, key) order.
 _NEW_NAMED = """
 new_{k} AS (
-    SELECT {k}_id, arg_min({k}_name, (ds, row_label)) AS {k}_name, min(ds) AS first_ds
+    SELECT {k}_id, arg_min_null({k}_name, (ds, row_label)) AS {k}_name, min(ds) AS first_ds
     FROM staged WHERE {k}_id NOT IN (SELECT {k}_id FROM {k}_dim WHERE {k}_id IS NOT NULL)
     GROUP BY {k}_id
 )"""
@@ -161,8 +161,8 @@ FROM new_item WHERE item_name IS NULL OR length(item_name) <= 50
 
 _NEW_CUSTOMERS = """,
 new_customer AS (
-    SELECT customer_id, arg_min(first_name, (ds, row_label)) AS first_name,
-           arg_min(last_name, (ds, row_label)) AS last_name, min(ds) AS first_ds,
+    SELECT customer_id, arg_min_null(first_name, (ds, row_label)) AS first_name,
+           arg_min_null(last_name, (ds, row_label)) AS last_name, min(ds) AS first_ds,
            arg_max(city_id, (date_time, city_id)) AS city_id
     FROM staged WHERE customer_id NOT IN (SELECT customer_id FROM customer_dim) GROUP BY customer_id
 ),
@@ -356,9 +356,9 @@ WITH f AS (
     FROM landed_files WHERE feed IN ('user_order_log', 'user_activity_log') AND size_bytes > 0
 ), c AS (
     SELECT file_name, landed_at, feed,
-           list_filter(target, x -> NOT list_contains(body, x)) AS missing,
-           list_filter(body, x -> NOT list_contains(target, x)) AS unknown,
-           list_filter(body, x -> list_contains(target, x)) <> list_filter(target, x -> list_contains(body, x))
+           list_filter(target, lambda x: NOT list_contains(body, x)) AS missing,
+           list_filter(body, lambda x: NOT list_contains(target, x)) AS unknown,
+           list_filter(body, lambda x: list_contains(target, x)) <> list_filter(target, lambda x: list_contains(body, x))
                AS reordered
     FROM f
 )
