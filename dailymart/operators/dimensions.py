@@ -28,12 +28,27 @@ def _first_struct():
     return F.struct(*[F.col(c) for c in FIRST])
 
 
-def unseen(lines: DataFrame, prior: DataFrame, key: str) -> DataFrame:
-    """Lines whose key no prior row has; a NULL prior key matches nothing."""
+def unseen(lines: DataFrame, prior: DataFrame, key: str, excluded: DataFrame | None = None) -> DataFrame:
+    """Lines whose key no prior row has; a NULL prior key matches nothing.
+
+    `excluded` optionally lists more keys to leave out (`key_id`), such as keys
+    quarantined by an earlier load, which must not come back under a later name.
+    """
     known = prior.select(key).where(F.col(key).isNotNull())
+    if excluded is not None:
+        known = known.unionByName(excluded.select(F.col("key_id").alias(key)))
     return lines.join(known, key, "left_anti")
 
 
+def with_lineage(dim: DataFrame, *extra: tuple[str, str]) -> DataFrame:
+    """`dim` with the lineage columns first_ds and first_label (NULL on rows that lack them)."""
+    wanted = (("first_ds", "date"), ("first_label", "bigint")) + extra
+    for name, type_name in wanted:
+        if name not in dim.columns:
+            dim = dim.withColumn(name, F.lit(None).cast(type_name))
+    return dim
+
+
 def first_seen(lines: DataFrame, key: str, *names: str) -> DataFrame:
     """Per key: the names of its first line by (ds, row_label), and that line's ds and label."""
     first = F.min_by(F.struct(*[F.col(n) for n in names], *[F.col(c) for c in FIRST]),
@@ -51,9 +66,10 @@ def latest_city(lines: DataFrame) -> DataFrame:
         "lines")
 
 
-def named_candidates(lines: DataFrame, prior: DataFrame, key: str, name: str) -> DataFrame:
+def named_candidates(lines: DataFrame, prior: DataFrame, key: str, name: str,
+                     excluded: DataFrame | None = None) -> DataFrame:
     """New keys of a one-name dimension with their first name and first (ds, label)."""
-    return first_seen(unseen(lines, prior, key), key, name)
+    return first_seen(unseen(lines, prior, key, excluded), key, name)
 
 
 def split_by_length(candidates: DataFrame, names: list[str], limit: int) -> tuple[DataFrame, DataFrame]:
@@ -84,39 +100,45 @@ def quarantine_rows(rejected: DataFrame, dimension: str, key: str, names: list[s
 
 
 def grow_named_dimension(lines: DataFrame, prior: DataFrame, key: str, name: str,
-                         dimension: str, limit: int = MART_NAME_LIMIT) -> tuple[DataFrame, DataFrame]:
+                         dimension: str, limit: int = MART_NAME_LIMIT,
+                         excluded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(dimension after the lines, quarantine) for city or item.
 
     The dimension is every prior row unchanged plus one row per accepted new key,
-    with lineage columns `first_ds`, `first_label` (NULL on prior rows).
+    with lineage columns `first_ds`, `first_label` (NULL on rows of the original
+    dimension, kept on rows an earlier load added).
     """
-    accepted, rejected = split_by_length(named_candidates(lines, prior, key, name), [name], limit)
+    candidates = named_candidates(lines, prior, key, name, excluded)
+    accepted, rejected = split_by_length(candidates, [name], limit)
     added = add_ids(accepted, prior, key).select("id", key, name, "first_ds", "first_label")
-    kept = prior.select("id", key, name, F.lit(None).cast("date").alias("first_ds"),
-                        F.lit(None).cast("bigint").alias("first_label"))
+    kept = with_lineage(prior).select("id", key, name, "first_ds", "first_label")
     return kept.unionByName(added), quarantine_rows(rejected, dimension, key, [name], limit)
 
 
-def city_dimension(lines: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return grow_named_dimension(lines, prior, "city_id", "city_name", "city")
+def city_dimension(lines: DataFrame, prior: DataFrame,
+                   excluded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    return grow_named_dimension(lines, prior, "city_id", "city_name", "city", excluded=excluded)
 
 
-def item_dimension(lines: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return grow_named_dimension(lines, prior, "item_id", "item_name", "item")
+def item_dimension(lines: DataFrame, prior: DataFrame,
+                   excluded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    return grow_named_dimension(lines, prior, "item_id", "item_name", "item", excluded=excluded)
 
 
-def customer_candidates(lines: DataFrame, prior: DataFrame) -> DataFrame:
+def customer_candidates(lines: DataFrame, prior: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
     """New customers: first line's names and ds, and the city of their latest line."""
-    new_lines = unseen(lines, prior, "customer_id")
+    new_lines = unseen(lines, prior, "customer_id", excluded)
     names = first_seen(new_lines, "customer_id", "first_name", "last_name")
     city = latest_city(new_lines).select("customer_id", "city_id", F.col("latest_at").alias("city_at"))
     return names.join(city, "customer_id")
 
 
-def customer_dimension_insert(lines: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
+def customer_dimension_insert(lines: DataFrame, prior: DataFrame,
+                              excluded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(new customer rows with ids and lineage, quarantine of over-long names)."""
     names = ["first_name", "last_name"]
-    accepted, rejected = split_by_length(customer_candidates(lines, prior), names, CUSTOMER_NAME_LIMIT)
+    accepted, rejected = split_by_length(customer_candidates(lines, prior, excluded), names,
+                                         CUSTOMER_NAME_LIMIT)
     added = add_ids(accepted, prior, "customer_id").select(
         "id", "customer_id", "first_name", "last_name", "city_id", "first_ds", "first_label", "city_at")
     return added, quarantine_rows(rejected, "customer", "customer_id", names, CUSTOMER_NAME_LIMIT)
@@ -134,6 +156,29 @@ def customer_dimension_update(lines: DataFrame, prior: DataFrame) -> DataFrame:
         F.col("_at").alias("city_at"))
 
 
+def merge_customer_cities(current: DataFrame, lines: DataFrame) -> DataFrame:
+    """Type 1 city update of a dimension that already went through earlier loads.
+
+    Every row of `current` is kept; a customer's city becomes that of the latest
+    line among the new `lines`, but only when that line is later (by date_time,
+    then city_id) than the line that set the stored city (`city_at`). Rows of the
+    original dimension have no `city_at`, so any staged line wins. Loading days in
+    date order therefore gives the city of the latest line over all of them.
+    """
+    current = with_lineage(current, ("city_at", "timestamp_ntz"))
+    latest = latest_city(lines).select(
+        "customer_id", F.col("city_id").alias("_city"), F.col("latest_at").alias("_at"))
+    joined = current.join(latest, "customer_id", "left")
+    newer = F.col("_at").isNotNull() & (
+        F.col("city_at").isNull()
+        | (F.struct(F.col("_at"), F.col("_city")) > F.struct(F.col("city_at"), F.col("city_id"))))
+    return joined.select(
+        "id", "customer_id", "first_name", "last_name",
+        F.when(newer, F.col("_city")).otherwise(F.col("city_id")).alias("city_id"),
+        "first_ds", "first_label",
+        F.when(newer, F.col("_at")).otherwise(F.col("city_at")).alias("city_at"))
+
+
 def surrogate_keys(lines: DataFrame, prior: DataFrame) -> DataFrame:
     """Ids of the new customers: prior max + 1, ... in (first_ds, customer_id) order."""
     added, _ = customer_dimension_insert(lines, prior)

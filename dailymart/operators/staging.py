@@ -40,24 +40,36 @@ def order_header_defaults(landed_files: DataFrame) -> DataFrame:
     return latest.select("ds", (~F.array_contains("header", "status")).alias("status_missing"))
 
 
-def classify_order_lines(orders: DataFrame, days: DataFrame, landed_files: DataFrame) -> DataFrame:
+def classify_order_lines(orders: DataFrame, days: DataFrame, landed_files: DataFrame,
+                         claimed: DataFrame | None = None) -> DataFrame:
     """Order rows of `days` with a `_role`: staged, amount_overflow, earlier_day or same_day_repeat.
 
     The status default of each day is applied here, before any other use.
+    `claimed` holds the `uniq_id`s that earlier days, loaded before, already took
+    (staged or quarantined as overflow); such a key's first copy in `days` is an
+    earlier_day line, exactly as if all days were classified together.
     """
     rows = for_days(orders, days).join(
         F.broadcast(order_header_defaults(landed_files)), "ds", "left")
+    if claimed is not None:
+        taken = claimed.select("uniq_id").distinct().withColumn("_claimed", F.lit(True))
+        rows = rows.join(taken, "uniq_id", "left")
+    else:
+        rows = rows.withColumn("_claimed", F.lit(None).cast("boolean"))
     status = F.when(F.coalesce("status_missing", F.lit(False)), F.lit("shipped")).otherwise(
         nullif_blank("status"))
     w = Window.partitionBy("uniq_id").orderBy("ds", "row_label")
     ranked = (rows.withColumn("status", status).drop("status_missing")
               .withColumn("_rank", F.row_number().over(w))
               .withColumn("_prev_ds", F.lag("ds").over(w)))
-    role = (F.when((F.col("_rank") == 1) & fits_decimal("payment_amount", 10, 2), F.lit(STAGED))
+    first_of_day = (F.col("_rank") == 1) | (F.col("_prev_ds") != F.col("ds"))
+    role = (F.when(F.col("_claimed") & first_of_day, F.lit(EARLIER_DAY))
+            .when(F.col("_claimed"), F.lit(SAME_DAY_REPEAT))
+            .when((F.col("_rank") == 1) & fits_decimal("payment_amount", 10, 2), F.lit(STAGED))
             .when(F.col("_rank") == 1, F.lit(AMOUNT_OVERFLOW))
             .when(F.col("_prev_ds") != F.col("ds"), F.lit(EARLIER_DAY))
             .otherwise(F.lit(SAME_DAY_REPEAT)))
-    return ranked.withColumn("_role", role).drop("_rank", "_prev_ds")
+    return ranked.withColumn("_role", role).drop("_rank", "_prev_ds", "_claimed")
 
 
 def staged_lines(classified: DataFrame) -> DataFrame:
@@ -82,9 +94,15 @@ def order_quarantine(classified: DataFrame) -> DataFrame:
         "uniq_id", "ds", "row_label", F.col("_role").alias("reason"))
 
 
-def stage_activity(activity: DataFrame, days: DataFrame) -> DataFrame:
-    """Activity rows of `days`, first copy per uniq_id by (ds, row_label), values unchanged."""
-    kept = keep_first(for_days(activity, days), ["uniq_id"], ["ds", "row_label"])
+def stage_activity(activity: DataFrame, days: DataFrame, claimed: DataFrame | None = None) -> DataFrame:
+    """Activity rows of `days`, first copy per uniq_id by (ds, row_label), values unchanged.
+
+    Keys in `claimed` (staged by earlier days loaded before) are left out.
+    """
+    rows = for_days(activity, days)
+    if claimed is not None:
+        rows = rows.join(claimed.select("uniq_id"), "uniq_id", "left_anti")
+    kept = keep_first(rows, ["uniq_id"], ["ds", "row_label"])
     return kept.select("uniq_id", "ds", "date_time", "action_id", "customer_id", "quantity")
 
 

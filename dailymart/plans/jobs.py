@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from dailymart.operators import dimensions, facts, gates, quality, reports, retention, staging
 from dailymart.operators.dedup import dedup_file_lines
+from dailymart.plans import warehouse as wh
 from dailymart.plans.context import LandingContext
+from dailymart.sources import storage
 from dailymart.sources.tables import Landing
 
 # Day used by the single-day gates when none is given.
@@ -314,3 +316,46 @@ def approx_weekly_item_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_item_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_item_amount_quantiles(LandingContext(spark, root).staged_lines)
+
+
+# --- warehouse loads ---------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, root: str, warehouse_root: str | None, purpose: str) -> wh.Warehouse:
+    """A warehouse over `root`; a fresh folder under the shared checkpoint folder when none is named."""
+    return wh.Warehouse(spark, root, warehouse_root or storage.fresh_folder(spark, purpose))
+
+
+def table_definitions(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Create the staging, mart and quarantine tables empty unless they exist; one row per table."""
+    return _warehouse(spark, root, warehouse_root, "tables").define_tables()
+
+
+def daily_refresh(spark: SparkSession, root: str, ds: dt.date | None = None,
+                  warehouse_root: str | None = None) -> DataFrame:
+    """Refresh the warehouse for one day (default: the latest accepted day); the day's fact rows."""
+    house = _warehouse(spark, root, warehouse_root, "daily-refresh")
+    day = ds or house.latest_accepted_day()
+    if day is None:
+        raise wh.DayRejected("the landing folder has no accepted day")
+    wh.daily_refresh(house, day)
+    return facts.fact_columns(house.read_days("f_sales", [day]))
+
+
+def backfill(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None,
+             warehouse_root: str | None = None, days_per_batch: int = 31) -> DataFrame:
+    """Load a date range (default: the seven days ending at the latest accepted day); the final d_customer."""
+    house = _warehouse(spark, root, warehouse_root, "backfill")
+    end = end or house.latest_accepted_day()
+    start = start or end - dt.timedelta(days=6)
+    wh.backfill(house, start, end, days_per_batch)
+    return house.current("d_customer").select(*dimensions.CUSTOMER_COLUMNS)
+
+
+def full_rebuild(spark: SparkSession, root: str, warehouse_root: str | None = None,
+                 days_per_batch: int = 31) -> DataFrame:
+    """Load every day of the landing listing in date order; rows per written table."""
+    house = _warehouse(spark, root, warehouse_root, "full-rebuild")
+    listed = sorted(house.gate_rows())
+    if listed:
+        wh.backfill(house, listed[0], listed[-1], days_per_batch)
+    return house.row_counts()

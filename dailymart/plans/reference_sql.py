@@ -560,3 +560,35 @@ FROM order_log o LEFT JOIN hdr h USING (ds)
 """
 
 HEADERLESS_PRICE_SCAN_SQL = "SELECT ds, product_name, price FROM price_list"
+
+# Loads from an empty warehouse. A backfill accepts only the seven days ending at the latest accepted day.
+_ACCEPTED = "accepted AS (SELECT ds FROM gate WHERE complete AND order_customers > 3 AND activity_customers > 3)"
+_ACCEPTED_LAST_WEEK = (
+    "accepted_all AS (SELECT ds FROM gate WHERE complete AND order_customers > 3 AND activity_customers > 3),\n"
+    "accepted AS (SELECT ds FROM accepted_all WHERE ds > (SELECT max(ds) FROM accepted_all) - 7)")
+
+BACKFILL_SQL = BACKFILL_FULL_SQL.replace(_ACCEPTED, _ACCEPTED_LAST_WEEK)
+
+FULL_REBUILD_SQL = STAGED_CTES + "," + _NEW_NAMED.format(k="city") + "," + \
+    _NEW_NAMED.format(k="item") + _NEW_CUSTOMERS + """,
+prices AS (
+    SELECT DISTINCT product_name, price FROM price_list
+    WHERE ds = (SELECT max(p.ds) FROM price_list p JOIN accepted a ON a.ds = p.ds)
+)
+SELECT 'staged_orders' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM staged
+UNION ALL SELECT 'order_quarantine', count(*) FROM quarantine
+UNION ALL SELECT 'staged_activity', count(*) FROM act
+UNION ALL SELECT 'staged_research', count(*) FROM research
+UNION ALL SELECT 'f_sales', count(*) FROM staged
+UNION ALL SELECT 'staged_prices', count(*) FROM prices
+UNION ALL SELECT 'd_calendar', count(*) FROM days
+UNION ALL SELECT 'd_city', (SELECT count(*) FROM city_dim) + count(*) FROM new_city
+    WHERE city_name IS NULL OR length(city_name) <= 50
+UNION ALL SELECT 'd_item', (SELECT count(*) FROM item_dim) + count(*) FROM new_item
+    WHERE item_name IS NULL OR length(item_name) <= 50
+UNION ALL SELECT 'd_customer', (SELECT count(*) FROM customer_dim) + count(*) FROM keyed_customer
+UNION ALL SELECT 'dimension_quarantine',
+    (SELECT count(*) FROM new_city WHERE length(city_name) > 50)
+    + (SELECT count(*) FROM new_item WHERE length(item_name) > 50)
+    + count(*) FROM new_customer WHERE coalesce(length(first_name), 0) > 15 OR coalesce(length(last_name), 0) > 15
+"""
