@@ -352,8 +352,12 @@ def backfill(spark: SparkSession, root: str, start: dt.date | None = None, end:
 
 
 def full_rebuild(spark: SparkSession, root: str, warehouse_root: str | None = None,
-                 days_per_batch: int = 31) -> DataFrame:
-    """Load every day of the landing listing in date order; rows per written table."""
+                 days_per_batch: int | None = None) -> DataFrame:
+    """Load every day of the landing listing in date order; rows per written table.
+
+    By default all days form one set-based batch; a number of days per batch
+    trades speed for finer resume points.
+    """
     house = _warehouse(spark, root, warehouse_root, "full-rebuild")
     listed = sorted(house.gate_rows())
     if listed:

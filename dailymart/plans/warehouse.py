@@ -33,6 +33,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,8 @@ from dailymart.sources.tables import Landing
 
 LOADED = "loaded"
 SKIPPED = "skipped"
+# Size of one written file that the day partitions aim at.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 LOAD_LOG = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
@@ -123,6 +126,15 @@ class Warehouse:
         self.landing = Landing(spark, landing_root)
         self.root = root.rstrip("/")
         self._gate_rows = None
+        self._files_per_day = {}
+
+    def files_per_day(self, feed: str) -> int:
+        """Files per day partition for a feed: its largest landed file over the target size."""
+        if feed not in self._files_per_day:
+            biggest = (self.landing.landed_files.where(F.col("feed") == feed)
+                       .agg(F.max("size_bytes")).first()[0]) or 0
+            self._files_per_day[feed] = max(1, -(-int(biggest) // TARGET_FILE_BYTES))
+        return self._files_per_day[feed]
 
     # --- paths and reads -------------------------------------------------------------------
 
@@ -297,12 +309,20 @@ class Warehouse:
             claimed_orders = staged_keys.unionByName(overflow_keys)
             claimed_activity = self.spark.read.schema(schemas.STAGED_ACTIVITY).parquet(
                 self.path("staged_activity")).join(hist, "ds", "left_semi").select("uniq_id")
-        classified = staging.classify_order_lines(lf.orders, days_df, lf.landed_files, claimed_orders)
-        storage.replace_days(staging.staged_lines(classified), self.path("staged_orders"))
+        # Staged lines and quarantine both read the classification; keep it for the two writes.
+        classified = staging.classify_order_lines(
+            lf.orders, days_df, lf.landed_files, claimed_orders).persist(StorageLevel.MEMORY_AND_DISK)
+        order_files = self.files_per_day(schemas.ORDER_FEED)
+        storage.replace_days(staging.staged_lines(classified), self.path("staged_orders"),
+                             files_per_day=order_files, spread_by=("uniq_id",))
         storage.replace_days(staging.order_quarantine(classified), self.path("order_quarantine"))
+        classified.unpersist()
         storage.replace_days(staging.stage_activity(lf.activity, days_df, claimed_activity),
-                             self.path("staged_activity"))
-        storage.replace_days(staging.stage_research(lf.research, days_df), self.path("staged_research"))
+                             self.path("staged_activity"),
+                             files_per_day=self.files_per_day(schemas.ACTIVITY_FEED), spread_by=("uniq_id",))
+        storage.replace_days(staging.stage_research(lf.research, days_df), self.path("staged_research"),
+                             files_per_day=self.files_per_day(schemas.RESEARCH_FEED),
+                             spread_by=("category_id", "geo_id", "date_id"))
         prices = staging.stage_prices(lf.prices, days_df)
         if prices.limit(1).count() > 0:
             storage.replace_table(prices, self.path("staged_prices"))
@@ -328,7 +348,8 @@ class Warehouse:
 
         # The fact, after its dimensions.
         calendar = self.spark.read.parquet(self.path("d_calendar"))
-        storage.replace_days(facts.sales_fact(lines, calendar), self.path("f_sales"))
+        storage.replace_days(facts.sales_fact(lines, calendar), self.path("f_sales"),
+                             files_per_day=order_files, spread_by=("id",))
 
     # --- reports ---------------------------------------------------------------------------
 
@@ -354,13 +375,15 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def backfill(wh: Warehouse, start: dt.date, end: dt.date, days_per_batch: int = 31) -> list[dict]:
+def backfill(wh: Warehouse, start: dt.date, end: dt.date, days_per_batch: int | None = 31) -> list[dict]:
     """Load every accepted day from start to end in date order, in batches of days.
 
     Each batch commits on its own, so a stopped backfill resumes at the first
     uncommitted batch when run again; committed days are never loaded twice.
+    `days_per_batch=None` loads the whole range as one batch.
     """
     days = days_between(start, end)
+    days_per_batch = days_per_batch or len(days)
     summaries = []
     for i in range(0, len(days), days_per_batch):
         summaries.append(wh.load(days[i:i + days_per_batch], skip_loaded=True))

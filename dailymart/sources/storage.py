@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -55,12 +56,21 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
         raise
 
 
-def replace_days(df: DataFrame, path: str, partition: str = "ds") -> None:
+def replace_days(df: DataFrame, path: str, partition: str = "ds", files_per_day: int = 1,
+                 spread_by: tuple[str, ...] = ()) -> None:
     """Replace exactly the partitions present in `df`; other days stay as they are.
 
-    An empty frame changes nothing, so a day that stages no rows keeps its
-    previous partition only if it had none to begin with.
+    Rows are first shuffled by (day, bucket), so each day is written as
+    `files_per_day` files however many tasks produced it; without this a batch of
+    many days would write one file per task and day. The buckets hash the
+    `spread_by` columns, which spreads a large day over that many tasks.
+    An empty frame changes nothing.
     """
+    if files_per_day > 1 and spread_by:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(files_per_day))
+        df = df.repartition(F.col(partition), bucket)
+    else:
+        df = df.repartition(F.col(partition))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
