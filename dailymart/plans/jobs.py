@@ -15,7 +15,8 @@ from dailymart.operators import dimensions, facts, gates, quality, reports, rete
 from dailymart.operators.dedup import dedup_file_lines
 from dailymart.plans import warehouse as wh
 from dailymart.plans.context import LandingContext
-from dailymart.sources import storage
+from dailymart import schemas
+from dailymart.sources import csv_files, storage
 from dailymart.sources.tables import Landing
 
 # Day used by the single-day gates when none is given.
@@ -363,3 +364,35 @@ def full_rebuild(spark: SparkSession, root: str, warehouse_root: str | None = No
     if listed:
         wh.backfill(house, listed[0], listed[-1], days_per_batch)
     return house.row_counts()
+
+
+# --- CSV increments ----------------------------------------------------------------------
+
+def _order_file_headers(orders: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Per ds of the order feed: the header of its latest non-empty landing, or the canonical one."""
+    canonical = F.array(*[F.lit(c) for c in ("",) + schemas.ORDER_COLUMNS])
+    latest = (landed_files.where((F.col("feed") == schemas.ORDER_FEED) & (F.size("header") > 0))
+              .groupBy("ds").agg(F.max_by("header", "landed_at").alias("header")))
+    days = orders.select("ds").distinct()
+    return days.join(latest, "ds", "left").select(
+        "ds", F.coalesce("header", canonical).alias("header"),
+        F.concat(F.date_format("ds", "yyyy-MM-dd"), F.lit(f"_{schemas.ORDER_FEED}_inc.csv")).alias("file_name"))
+
+
+def csv_increment_scan(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the order feed as daily CSV files with their own headers and read them back by name."""
+    lf = Landing(spark, root)
+    folder = folder or storage.fresh_folder(spark, "order-increments")
+    headers = _order_file_headers(lf.orders, lf.landed_files)
+    csv_files.write_order_increments(lf.orders, headers, folder, schemas.ORDER_FEED)
+    return csv_files.read_increments(spark, folder, schemas.ORDER_FEED, headers.select("file_name", "header"),
+                                     schemas.ORDER_LOG)
+
+
+def headerless_price_scan(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the price feed as daily headerless CSV files and read them back, naming the columns."""
+    prices = Landing(spark, root).prices
+    folder = folder or storage.fresh_folder(spark, "price-increments")
+    csv_files.write_daily_csv(prices, folder, schemas.PRICE_FEED, list(schemas.PRICE_COLUMNS),
+                              header=False, label=None)
+    return csv_files.read_headerless(spark, folder, schemas.PRICE_FEED, schemas.PRICE_LIST_FILE)

@@ -35,6 +35,30 @@ ACTIVITY_COLUMNS = ("uniq_id", "date_time", "action_id", "customer_id", "quantit
 RESEARCH_COLUMNS = ("date_id", "category_id", "geo_id", "sales_qty", "sales_amt")
 PRICE_COLUMNS = ("product_name", "price")
 
+# An order file as landed: row label and ds, money at the feed's precision.
+ORDER_LOG = _struct(
+    ("ds", T.DateType(), False),
+    ("row_label", T.LongType(), False),
+    ("uniq_id", T.StringType(), False),
+    ("date_time", T.TimestampNTZType(), False),
+    ("city_id", T.LongType(), False),
+    ("city_name", T.StringType(), True),
+    ("customer_id", T.LongType(), False),
+    ("first_name", T.StringType(), True),
+    ("last_name", T.StringType(), True),
+    ("item_id", T.LongType(), False),
+    ("item_name", T.StringType(), True),
+    ("quantity", T.LongType(), True),
+    ("payment_amount", T.DecimalType(12, 2), True),
+    ("status", T.StringType(), True),
+)
+
+# The two columns of a headerless price file.
+PRICE_LIST_FILE = _struct(
+    ("product_name", T.StringType(), True),
+    ("price", T.DecimalType(10, 2), True),
+)
+
 STAGED_ORDERS = _struct(
     ("uniq_id", T.StringType(), False),
     ("ds", T.DateType(), False),
