@@ -121,9 +121,12 @@ def skip_reason(row) -> str:
 class Warehouse:
     """A warehouse folder loaded from one landing folder."""
 
-    def __init__(self, spark: SparkSession, landing_root: str, root: str):
+    def __init__(self, spark: SparkSession, landing_root: str, root: str, listing: DataFrame | None = None):
+        """`listing` replaces the landing folder's listing, e.g. with the files a stream has seen so far."""
         self.spark = spark
         self.landing = Landing(spark, landing_root)
+        if listing is not None:
+            self.landing.use_table("landed_files", listing)
         self.root = root.rstrip("/")
         self._gate_rows = None
         self._files_per_day = {}
@@ -216,11 +219,22 @@ class Warehouse:
 
     # --- gates -----------------------------------------------------------------------------
 
-    def gate_rows(self) -> dict:
-        """The gate report, one row per business day, keyed by day."""
+    def gate_rows(self, days=None) -> dict:
+        """The gate report, one row per business day, keyed by day.
+
+        With `days`, only those days' feed rows are counted (the report is then
+        limited to them), which keeps a load of a few new days from scanning all.
+        """
         if self._gate_rows is None:
             lf = self.landing
-            report = gates.daily_gate_report(lf.landed_files, lf.orders, lf.activity)
+            orders, activity = lf.orders, lf.activity
+            if days is not None:
+                wanted = F.broadcast(self._days_frame(days))
+                orders = orders.join(wanted, "ds", "left_semi")
+                activity = activity.join(wanted, "ds", "left_semi")
+            report = gates.daily_gate_report(lf.landed_files, orders, activity)
+            if days is not None:
+                report = report.join(F.broadcast(self._days_frame(days)), "ds", "left_semi")
             self._gate_rows = {r["ds"]: r for r in report.collect()}
         return self._gate_rows
 

@@ -34,6 +34,10 @@ class Landing:
     root: str
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def use_table(self, name: str, df: DataFrame) -> None:
+        """Use `df` in place of the folder's table `name`."""
+        self._cache[name] = df
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
