@@ -396,3 +396,22 @@ def headerless_price_scan(spark: SparkSession, root: str, folder: str | None = N
     csv_files.write_daily_csv(prices, folder, schemas.PRICE_FEED, list(schemas.PRICE_COLUMNS),
                               header=False, label=None)
     return csv_files.read_headerless(spark, folder, schemas.PRICE_FEED, schemas.PRICE_LIST_FILE)
+
+
+def incremental_retention(spark: SparkSession, root: str, state_root: str | None = None,
+                          days_per_fold: int = 31) -> DataFrame:
+    """Stage once, fold the accepted days in date order into the per-week state; the retention.
+
+    Each fold reads only its days' staged partitions; `days_per_fold` days share one fold.
+    """
+    from dailymart.plans.incremental import RetentionState
+
+    folder = state_root or storage.fresh_folder(spark, "incremental-retention")
+    ctx = LandingContext(spark, root)
+    storage.replace_days(ctx.staged_lines, f"{folder}/staged_orders")
+    staged = spark.read.parquet(f"{folder}/staged_orders")
+    state = RetentionState(spark, f"{folder}/retention")
+    days = sorted(r["ds"] for r in ctx.accepted_days.collect())
+    for i in range(0, len(days), days_per_fold):
+        state.fold(staged, days[i:i + days_per_fold])
+    return state.published()

@@ -21,18 +21,27 @@ from dailymart.schemas import FEEDS, STAGED_ORDERS
 from dailymart.sources.tables import Landing
 from dailymart.streaming.changelog import ChangeLog, run_available
 
+# Arrival times are kept as wall-clock time in the session time zone, like the listing's landed_at.
 ARRIVALS = T.StructType([
     T.StructField("file_name", T.StringType()),
-    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+])
+
+# The columns of Spark's binaryFile source; `content` is never selected, so files are not read.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
 ])
 
 
 def landing_stream(spark: SparkSession, landing_folder: str, files_per_batch: int = 64) -> DataFrame:
     """File arrivals below `landing_folder`, oldest first: name and modification time."""
-    listing = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    listing = (spark.readStream.format("binaryFile").schema(BINARY_FILE).option("recursiveFileLookup", "true")
                .option("maxFilesPerTrigger", files_per_batch).load(landing_folder))
     return listing.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                          F.col("modificationTime").alias("arrived_at"))
+                          F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"))
 
 
 def arrived_listing(listing: DataFrame, arrivals: DataFrame) -> DataFrame:
