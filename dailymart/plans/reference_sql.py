@@ -594,12 +594,12 @@ UNION ALL SELECT 'dimension_quarantine',
 """
 
 # The order feed after a round trip through daily CSV files: blanks read as NULL, and status is
-# NULL on days whose file header lacks the column.
+# NULL on days whose file header lacks the column (a day with no listed header uses all columns).
 CSV_INCREMENT_SCAN_SQL = """
 SELECT o.ds, row_label, uniq_id, date_time, city_id, nullif(city_name, '') AS city_name, customer_id,
        nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name, item_id,
        nullif(item_name, '') AS item_name, quantity, payment_amount,
-       CASE WHEN list_contains(h.header, 'status') THEN nullif(status, '') END AS status
+       CASE WHEN h.header IS NULL OR list_contains(h.header, 'status') THEN nullif(status, '') END AS status
 FROM order_log o LEFT JOIN (SELECT ds, arg_max(header, landed_at) AS header FROM landed_files
      WHERE feed = 'user_order_log' AND len(header) > 0 GROUP BY ds) h ON h.ds = o.ds
 """
