@@ -28,8 +28,8 @@ def sales_fact(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     numbered = sequential_ids(
         rows.select("uniq_id", "ds", "date_id", "item_id", "customer_id", "city_id", "quantity",
                     signed_amount().alias("payment_amount")),
-        ["uniq_id"], [F.col("ds"), F.pmod(F.xxhash64("uniq_id"), F.lit(ID_BUCKETS))],
-        id_name="_ordinal")
+        ["uniq_id"], [F.pmod(F.xxhash64("uniq_id"), F.lit(ID_BUCKETS))],
+        id_name="_ordinal", per=["ds"])
     return numbered.select(
         (day_base + F.col("_ordinal")).alias("id"), F.col("date_id").cast("int").alias("date_id"),
         "item_id", "customer_id", "city_id", "quantity",

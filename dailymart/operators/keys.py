@@ -25,15 +25,27 @@ def key_range(key: str) -> Column:
 
 
 def sequential_ids(df: DataFrame, order: Sequence[str], buckets: Sequence[Column],
-                   start: DataFrame | None = None, id_name: str = "id") -> DataFrame:
+                   start: DataFrame | None = None, id_name: str = "id",
+                   per: Sequence[str] = ()) -> DataFrame:
     """Gap-free ids start+1, start+2, ... in `order`.
 
     `buckets` must be monotone in `order` (sorting by buckets then order equals
     sorting by order). `start` is an optional one-row frame with a column
-    `start` (NULL read as 0), typically the largest existing id.
+    `start` (NULL read as 0), typically the largest existing id. With `per`,
+    numbering restarts at 1 for every value of those columns (no `start` then),
+    so one group's ids do not depend on which other groups are present.
     """
     bucket_names = [f"_b{i}" for i in range(len(buckets))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)])
+    if per:
+        counts = keyed.groupBy(*per, *bucket_names).agg(F.count(F.lit(1)).alias("_n"))
+        running = Window.partitionBy(*per).orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
+        within = Window.partitionBy(*per, *bucket_names).orderBy(*order)
+        numbered = keyed.withColumn("_rn", F.row_number().over(within))
+        return (numbered.join(offsets, [*per, *bucket_names], "inner")
+                .withColumn(id_name, (F.col("_offset") + F.col("_rn")).cast("bigint"))
+                .drop("_rn", "_offset", *bucket_names))
     counts = keyed.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_n"))
     if start is not None:
         # The start joins the count table as a bucket that sorts before every other one.
