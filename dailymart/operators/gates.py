@@ -107,7 +107,7 @@ def exact_timestamp_gate(feed: DataFrame, ds, threshold: int = GATE_MIN_CUSTOMER
 
 
 def require_passed(verdict: DataFrame, what: str) -> None:
-    """Raise GateFailed unless the one-row verdict passed; only the verdict reaches the driver."""
+    """Raise GateFailed unless the one-row verdict passed; only the verdict reaches Spark's driver."""
     row = verdict.select("passed").first()
     if row is None or not row["passed"]:
         raise GateFailed(f"{what} gate rejected the day")

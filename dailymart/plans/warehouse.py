@@ -24,7 +24,7 @@ the result never depends on the order days arrive in. A stopped load is resumed
 by loading the same days again: committed days are skipped, an uncommitted
 batch is redone from scratch because its partial writes are never read.
 
-Everything the driver handles is one row per business day (the gate report and
+Everything Spark's driver handles is one row per business day (the gate report and
 the load log), never the feed volume.
 """
 

@@ -6,7 +6,7 @@ arrived, then loads the days that are now complete and accepted and not loaded
 yet, with the warehouse load of `dailymart.plans.warehouse`. A day whose last
 file arrives late is loaded when it arrives, replaying any later loaded days so
 that the result equals loading in date order. A file landing a second time under
-a loaded name loads nothing again. Only the day lists reach the driver.
+a loaded name loads nothing again. Only the day lists reach Spark's driver.
 """
 
 from __future__ import annotations
