@@ -94,3 +94,13 @@ def test_backfill_resumes_without_loading_a_day_twice(spark, last_days):
     one = _house(spark)
     one.load(last_days)
     assert _snapshot(house) == _snapshot(one)
+
+
+def test_table_definitions_create_once(spark):
+    house = _house(spark)
+    first = {r.table_name: r.created for r in house.define_tables().collect()}
+    again = {r.table_name: r.created for r in house.define_tables().collect()}
+    assert first["staged_orders"] and first["f_sales"] and first["d_calendar"]
+    assert not any(again.values())
+    assert house.current("staged_orders").count() == 0
+    assert house.current("d_calendar").count() == len(house.gate_rows())
