@@ -186,11 +186,20 @@ class Warehouse:
     def _days_frame(self, days) -> DataFrame:
         return self.spark.createDataFrame([(d,) for d in sorted(days)], "ds date")
 
+    @staticmethod
+    def _on_days(df: DataFrame, days) -> DataFrame:
+        """Rows of the listed days, as a literal filter on `ds`.
+
+        A literal list (at most one entry per calendar day) prunes day partitions when
+        the scan is planned and reaches an unpartitioned Parquet scan as a pushed filter;
+        a semi-join against a small frame would read every partition first.
+        """
+        return df.where(F.col("ds").isin(sorted(days)))
+
     def read_days(self, table: str, days=None) -> DataFrame:
         """A day-partitioned table restricted to committed days (or to the given ones)."""
         days = self.load_state().loaded_days if days is None else days
-        df = self.spark.read.schema(DAY_TABLES[table]).parquet(self.path(table))
-        return df.join(F.broadcast(self._days_frame(days)), "ds", "left_semi")
+        return self._on_days(self.spark.read.schema(DAY_TABLES[table]).parquet(self.path(table)), days)
 
     def read_version(self, table: str, version: int | None) -> DataFrame:
         """A versioned table as of `version`; the original dimension before any load."""
@@ -229,12 +238,10 @@ class Warehouse:
             lf = self.landing
             orders, activity = lf.orders, lf.activity
             if days is not None:
-                wanted = F.broadcast(self._days_frame(days))
-                orders = orders.join(wanted, "ds", "left_semi")
-                activity = activity.join(wanted, "ds", "left_semi")
+                orders, activity = self._on_days(orders, days), self._on_days(activity, days)
             report = gates.daily_gate_report(lf.landed_files, orders, activity)
             if days is not None:
-                report = report.join(F.broadcast(self._days_frame(days)), "ds", "left_semi")
+                report = self._on_days(report, days)
             self._gate_rows = {r["ds"]: r for r in report.collect()}
         return self._gate_rows
 
@@ -314,15 +321,14 @@ class Warehouse:
         claimed_orders = None
         claimed_activity = None
         if history:
-            hist = F.broadcast(self._days_frame(history))
-            staged_keys = self.spark.read.schema(STAGED_ORDERS_STORED).parquet(
-                self.path("staged_orders")).join(hist, "ds", "left_semi").select("uniq_id")
-            overflow_keys = (self.spark.read.schema(schemas.ORDER_QUARANTINE).parquet(self.path("order_quarantine"))
-                             .join(hist, "ds", "left_semi")
+            staged_keys = self._on_days(self.spark.read.schema(STAGED_ORDERS_STORED).parquet(
+                self.path("staged_orders")), history).select("uniq_id")
+            overflow_keys = (self._on_days(self.spark.read.schema(schemas.ORDER_QUARANTINE)
+                                           .parquet(self.path("order_quarantine")), history)
                              .where(F.col("reason") == staging.AMOUNT_OVERFLOW).select("uniq_id"))
             claimed_orders = staged_keys.unionByName(overflow_keys)
-            claimed_activity = self.spark.read.schema(schemas.STAGED_ACTIVITY).parquet(
-                self.path("staged_activity")).join(hist, "ds", "left_semi").select("uniq_id")
+            claimed_activity = self._on_days(self.spark.read.schema(schemas.STAGED_ACTIVITY).parquet(
+                self.path("staged_activity")), history).select("uniq_id")
         # Staged lines and quarantine both read the classification; keep it for the two writes.
         classified = staging.classify_order_lines(
             lf.orders, days_df, lf.landed_files, claimed_orders).persist(StorageLevel.MEMORY_AND_DISK)
