@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailymart.llm import mixing, quality_rules
+from dailymart.llm import mixing, near_duplicates, quality_rules
 from dailymart.sources.tables import read_table
 
 
@@ -33,3 +33,10 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        base_failed.alias("base_failed"),
                        (~base_failed & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its class of near duplicates, named by the least doc_id in it."""
+    docs = near_duplicates.classify(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    names = docs.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return docs.join(names, "class_key").select("doc_id", "class_id", "n_links", "class_size")
