@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailymart.llm import mixing, near_duplicates, quality_rules
+from dailymart.llm import benchmark_leaks, licenses, mixing, near_duplicates, quality_rules
 from dailymart.sources.tables import read_table
 
 
@@ -40,3 +40,15 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     docs = near_duplicates.classify(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
     names = docs.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return docs.join(names, "class_key").select("doc_id", "class_id", "n_links", "class_size")
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark item that a document holds, with the words they share."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = benchmark_leaks.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return (found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*"))
