@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailymart.llm import benchmark_leaks, licenses, mixing, near_duplicates, quality_rules
+from dailymart.llm import benchmark_leaks, languages, licenses, mixing, near_duplicates, quality_rules
 from dailymart.sources.tables import read_table
 
 
@@ -52,3 +52,17 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = benchmark_leaks.find_leaks(docs, read_table(spark, folder, "benchmark"))
     return (found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is in the part held out from training, by a checksum of its id."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+    return F.coalesce(remainder == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model fitted on the documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = languages.train(docs.where(~_held_out(5, 0)))
+    return (docs.select("doc_id", _held_out(5, 0).alias("held_out"), languages.identify(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
