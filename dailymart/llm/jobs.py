@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailymart.llm import benchmark_leaks, languages, licenses, mixing, near_duplicates, quality_rules
+from dailymart.llm import benchmark_leaks, languages, licenses, mixing, near_duplicates, quality_rules, toxicity
+from dailymart.llm.sampling import sample_per_label
 from dailymart.sources.tables import read_table
 
 
@@ -66,3 +67,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.train(docs.where(~_held_out(5, 0)))
     return (docs.select("doc_id", _held_out(5, 0).alias("held_out"), languages.identify(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+TRAINING_TEXTS_PER_CLASS = 2000
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model fitted on labelled documents that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~_held_out(4, 2) & F.col("toxic").isin(0, 1))
+    share = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    # The sample is bounded, so it may be sent to the documents instead of moving their texts.
+    sample = F.broadcast(sample_per_label(labels.select("doc_id", "toxic"), "toxic", "doc_id", TRAINING_TEXTS_PER_CLASS))
+    model = toxicity.train(docs.join(sample, "doc_id"), share=share)
+    scored = docs.select("doc_id", _held_out(4, 2).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
