@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailymart.llm import benchmark_leaks, languages, licenses, mixing, near_duplicates, quality_rules, toxicity
+from dailymart.llm import benchmark_leaks, languages, licenses, mixing, near_duplicates, quality_rules, repeated_passages, toxicity
 from dailymart.llm.sampling import sample_per_label
 from dailymart.sources.tables import read_table
 
@@ -82,3 +82,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.join(sample, "doc_id"), share=share)
     scored = docs.select("doc_id", _held_out(4, 2).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes that start twice in the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return (repeated_passages.remove_repeats(docs.withColumn("n_bytes", size))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

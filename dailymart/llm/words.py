@@ -53,6 +53,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8), ends
 
 
+class Fingerprints:
+    """Hashes of any parts of some bytes, each in constant time from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        power, self._inverse = _powers(max(2 * CHUNK_BYTES, 1 << int(len(data)).bit_length()))
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_CODES[data] * power[:len(data)], out=self._sums[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[end] - self._sums[start]) * self._inverse[start])
+
+
 def word_hashes(texts: pa.Array, keep_punctuation: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, row after the last, word hashes, bounds) for runs of texts of about CHUNK_BYTES.
 
@@ -77,10 +89,7 @@ def word_hashes(texts: pa.Array, keep_punctuation: bool = True) -> Iterator[tupl
         new_text[starts_at] = True
         start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | new_text[:-1]))
         end = np.flatnonzero(inside[1:-1] & (~inside[2:] | new_text[1:])) + 1
-        power, inverse = _powers(max(2 * CHUNK_BYTES, 1 << int(len(chunk)).bit_length()))
-        sums = np.zeros(len(chunk) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[chunk] * power[:len(chunk)], out=sums[1:])
-        yield first, last, mixed((sums[end] - sums[start]) * inverse[start]), np.searchsorted(start, starts_at)
+        yield first, last, Fingerprints(chunk)(start, end), np.searchsorted(start, starts_at)
         first = last
 
 
