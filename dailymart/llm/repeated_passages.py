@@ -27,7 +27,7 @@ ANCHOR_BYTES = 64
 #: Texts are hashed in parts of this many bytes, and shards sorted in parts of about as many.
 PART_BYTES = 1 << 20
 #: Runs of one anchor that a shard takes at most.
-RUNS_PER_SHARD = 4000
+RUNS_PER_SHARD = 3000
 
 SPANS = "array<struct<first:int,starts:int>>"
 RUNS = "array<struct<anchor:bigint,content:bigint,first:int,starts:int>>"

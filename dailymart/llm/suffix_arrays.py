@@ -11,57 +11,60 @@ from __future__ import annotations
 import numpy as np
 
 SYMBOLS = 258
+#: Ranks of leftmost suffixes, at most every other symbol, are packed in 21 bits.
+LONGEST = 1 << 22
 _PACKED = 7
 _PAD = 511
 
 
-def _refined(rank: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """Order rows of equal rank by `following`; a rank is the number of rows before the first of its kind."""
-    tied = np.flatnonzero(np.bincount(rank, minlength=len(rank))[rank] > 1)
-    own, then = rank[tied], following[tied]
-    if own.any():  # one sort of one number for both is several times faster than a sort by two
-        if then.max() >= 1 << 31:
-            then = np.unique(then, return_inverse=True)[1]
-        then = (own << 32) | (then + 1)
-    sort = np.argsort(then)
-    order, own, then, at = tied[sort], own[sort], then[sort], np.arange(len(sort))
-    group = np.r_[True, own[1:] != own[:-1]][:len(order)]
-    part = group | np.r_[True, then[1:] != then[:-1]][:len(order)]
-    rank = rank.copy()
-    rank[order] = own + np.maximum.accumulate(np.where(part, at, 0)) - np.maximum.accumulate(np.where(group, at, 0))
-    return rank
+def _refine(rank: np.ndarray, tied: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Order the tied rows by `following`; a rank is the number of rows before the first of its kind.
+
+    Returns the rows that are still tied.
+    """
+    sort = np.argsort(following)
+    order, then = tied[sort], following[sort]
+    own, at = rank[order], np.arange(len(order))
+    part = np.r_[True, then[1:] != then[:-1]][:len(order)]
+    group = part & np.r_[True, own[1:] != own[:-1]][:len(order)]
+    begins = np.maximum.accumulate(np.where(part, at, 0))
+    rank[order] = own + begins - np.maximum.accumulate(np.where(group, at, 0))
+    return order[~(part & np.r_[part[1:], True])]
 
 
-def _sorted_names(rank: np.ndarray, known: int, reach: int) -> np.ndarray:
+def _sort_names(rank: np.ndarray, tied: np.ndarray, known: int, reach: int) -> None:
     """Rank the suffixes of a string of names, of which `known` names are compared so far.
 
-    Each level joins pairs of names into one, until all differ or `reach` names are compared.
+    Each level joins three names into one, until all differ or `reach` names are compared.
     """
-    if known >= reach or len(rank) <= known or np.bincount(rank).max() < 2:
-        return rank
-    following = np.full(len(rank), -1, dtype=np.int64)
-    following[:-known] = rank[known:]
-    return _sorted_names(_refined(rank, following), 2 * known, reach)
+    if known < reach and len(tied):
+        later = np.r_[rank + 1, np.zeros(2 * known, np.int64)]
+        following = (rank[tied] << 42) | (later[tied + known] << 21) | later[tied + 2 * known]
+        _sort_names(rank, _refine(rank, tied, following), 3 * known, reach)
 
 
 def _leftmost_ranks(text: np.ndarray, leftmost: np.ndarray, reach: int) -> np.ndarray:
     """Ranks of the leftmost smaller suffixes among themselves."""
     length = np.diff(leftmost, append=len(text) - 1) + 1
-    rank, longest = np.zeros(len(leftmost), dtype=np.int64), int(length.max())
-    padded = np.concatenate([text.astype(np.int64), np.zeros(_PACKED, np.int64)])
-    for first in range(0, longest, _PACKED):
-        # A substring that ends is larger than one that goes on, so the padding is the largest symbol.
-        some = np.flatnonzero(length > first)
-        packed = np.zeros(len(some), dtype=np.int64)
-        for k in range(first, first + _PACKED):
-            inside = length[some] > k
-            packed = (packed << 9) | np.where(inside, padded[np.where(inside, leftmost[some] + k, 0)], _PAD)
-        following = np.full(len(leftmost), np.iinfo(np.int64).max)
-        following[some] = packed
-        rank = _refined(rank, following)
-        if np.bincount(rank).max() < 2:
-            return rank
-    return _sorted_names(rank, 1, reach)
+    rank, tied = np.zeros(len(leftmost), dtype=np.int64), np.arange(len(leftmost))
+    ended = []
+    padded = np.r_[text, np.zeros(_PACKED, text.dtype)].astype(np.int64)
+    for first in range(0, int(length.max()) + 1, _PACKED):
+        over = length[tied] < first  # its end has been compared
+        ended.append(tied[over])
+        tied = tied[~over]
+        if not len(tied):
+            break
+        at, left = leftmost[tied] + first, length[tied] - first
+        packed = np.zeros(len(tied), dtype=np.int64)
+        for k in range(_PACKED):
+            # A substring that ends is larger than one that goes on, so the padding is the largest symbol.
+            packed = (packed << 9) | np.where(left > k, padded[np.minimum(at + k, len(padded) - 1)], _PAD)
+        if first:
+            packed = (rank[tied] << 21) | np.unique(packed, return_inverse=True)[1]
+        tied = _refine(rank, tied, packed)
+    _sort_names(rank, np.concatenate([*ended, tied]), 1, reach)
+    return rank
 
 
 def _induce(text: np.ndarray, wanted: np.ndarray, given: list[np.ndarray], upwards: bool) -> list[np.ndarray]:
@@ -101,6 +104,8 @@ def suffix_array(text: np.ndarray, reach: int) -> np.ndarray:
     """
     text = text.astype(np.int16)
     n = len(text)
+    if n >= LONGEST:
+        raise ValueError(f"a shard has {n} symbols, but at most {LONGEST - 1} can be sorted")
     if n < 2:
         return np.zeros(n, dtype=np.int64)
     step = np.sign(np.diff(text))
@@ -108,7 +113,7 @@ def suffix_array(text: np.ndarray, reach: int) -> np.ndarray:
     smaller = np.r_[step, 1][np.minimum.accumulate(at[::-1])[::-1]] > 0
     smaller = np.r_[smaller, True]
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    ordered = leftmost[np.argsort(_leftmost_ranks(text, leftmost, reach), kind="stable")]
+    ordered = leftmost[np.argsort(_leftmost_ranks(text, leftmost, reach // 2 + 1), kind="stable")]
 
     def by_symbol(suffixes: np.ndarray) -> list[np.ndarray]:
         return np.split(suffixes, np.searchsorted(text[suffixes], np.arange(1, SYMBOLS)))
