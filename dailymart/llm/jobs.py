@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailymart.llm import benchmark_leaks, languages, licenses, mixing, near_duplicates, quality_rules, repeated_passages, toxicity
+from dailymart.llm import (
+    benchmark_leaks,
+    languages,
+    licenses,
+    mixing,
+    near_duplicates,
+    page_text,
+    perplexity,
+    quality_rules,
+    repeated_passages,
+    toxicity,
+)
 from dailymart.llm.sampling import sample_per_label
 from dailymart.sources.tables import read_table
 
@@ -90,3 +101,19 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return (repeated_passages.remove_repeats(docs.withColumn("n_bytes", size))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return (page_text.main_text(pages).select("page_id", "url", F.col("main_text").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """How surprising each document is to a model of the documents labelled as good, and whether it is kept."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    model = perplexity.train(docs.join(good, "doc_id", "left_semi"))
+    scored = docs.select("doc_id", "lang", perplexity.perplexity(F.col("text"), model).alias("perplexity"))
+    return perplexity.judge(scored, good.withColumn("trusted", F.lit(True)), by="doc_id")
