@@ -30,7 +30,7 @@ PART_BYTES = 1 << 20
 RUNS_PER_SHARD = 3000
 
 SPANS = "array<struct<first:int,starts:int>>"
-RUNS = "array<struct<anchor:bigint,content:bigint,first:int,starts:int>>"
+RUNS = "struct<anchor:array<bigint>,content:array<bigint>,first:array<int>,starts:array<int>>"
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -86,9 +86,11 @@ def _runs(length: int) -> Callable[[pa.Array], pa.Array]:
             found.append((np.searchsorted(ends, first + begin, side="right") - 1, hashes[own[cut]],
                           prints(first, first + count - 1 + length), first + begin, count))
         row, anchor, content, first, count = map(np.concatenate, zip(*found, strict=True))
-        return _list_of(row, len(texts), {
-            "anchor": pa.array(anchor.view(np.int64)), "content": pa.array(content.view(np.int64)),
-            "first": pa.array((first - ends[row]).astype(np.int32)), "starts": pa.array(count.astype(np.int32))})
+        bounds = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32))
+        columns = {"anchor": anchor.view(np.int64), "content": content.view(np.int64),
+                   "first": (first - ends[row]).astype(np.int32), "starts": count.astype(np.int32)}
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, pa.array(c)) for c in columns.values()],
+                                          names=list(columns))
 
     return runs
 
@@ -232,7 +234,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, runs_
 
     runs = (texts.select(*_text_key(F.col("text")), F.arrow_udf(_runs(length), RUNS)("text").alias("runs"))
             .groupBy(*key).agg(F.first("runs").alias("runs"), F.count("*").alias("copies")).checkpoint())
-    places = runs.select(*key, "copies", F.inline("runs"))
+    places = runs.select(*key, "copies", F.inline(F.arrays_zip("runs.anchor", "runs.content", "runs.first", "runs.starts")))
+    # Most anchors stand in one place only, and nothing that has them can repeat.
+    shared = places.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
+    places = places.join(shared, "anchor", "left_semi").checkpoint()
     # Each run once, with the place of one of its copies; which one may differ between attempts, hence the checkpoint.
     contents = places.groupBy("anchor", "content").agg(
         F.sum("copies").alias("copies"), *[F.first(c).alias(c) for c in (*key, "first", "starts")]).checkpoint()
