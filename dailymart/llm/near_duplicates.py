@@ -242,7 +242,7 @@ def near_duplicate_texts(texts: DataFrame, text: str = "text", threshold: float
              .mapInArrow(_compare(threshold), "node binary, root binary, links bigint").checkpoint())
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     return (links.join(components(found.select("node", "root")), "node", "left")
-            .select("node", F.coalesce("root", "node").alias("root"), "links"))
+            .select("node", F.coalesce("root", "node").alias("root"), "links").checkpoint())
 
 
 def classify(docs: DataFrame, text: str = "text", **options) -> DataFrame:

@@ -236,7 +236,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, runs_
             .groupBy(*key).agg(F.first("runs").alias("runs"), F.count("*").alias("copies")).checkpoint())
     places = runs.select(*key, "copies", F.inline(F.arrays_zip("runs.anchor", "runs.content", "runs.first", "runs.starts")))
     # Most anchors stand in one place only, and nothing that has them can repeat.
-    shared = places.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
+    # A checkpoint before a join lets Spark split the rows of a very common key.
+    shared = places.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor").checkpoint()
     places = places.join(shared, "anchor", "left_semi").checkpoint()
     # Each run once, with the place of one of its copies; which one may differ between attempts, hence the checkpoint.
     contents = places.groupBy("anchor", "content").agg(
@@ -263,7 +264,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, runs_
 
     found = (places.join(whole.union(sorted_shards).union(counted), ["anchor", "content"])
              .select(*key, F.transform("spans", lambda s: F.struct((s["first"] + F.col("first")).alias("first"), s["starts"])).alias("spans"))
-             .groupBy(*key).agg(F.flatten(F.collect_list("spans")).alias("spans")))
+             .groupBy(*key).agg(F.flatten(F.collect_list("spans")).alias("spans")).checkpoint())
     return (docs.select(*own, *_text_key(body)).join(found, key, "left")
             .select(*own, F.arrow_udf(_cut(length), "struct<kept:binary,n_removed:bigint,n_spans:bigint>")(F.col(text), "spans").alias("_cut"))
             .select(*own, "_cut.*"))
