@@ -105,7 +105,7 @@ def mix(docs: DataFrame, weights: DataFrame, size: Column, order_by: list[str],
            .agg(F.max(F.struct("_pass", "_place")).alias("_cut"))
            .withColumnRenamed("source", "_c"))
     found = (shares.join(cut, F.col("source").eqNullSafe(F.col("_c")), "left")
-             .select(F.col("source").alias("_s"), "source_size", "target", "_cut"))
+             .select(F.col("source").alias("_s"), "source_size", "target", "_cut").checkpoint())  # lets Spark split a large source
     times = F.when(F.col("_cut").isNull() | (F.col("size") == 0), 0).otherwise(
         F.col("_cut._pass") + (F.col("_place") <= F.col("_cut._place")).cast("int"))
     return (sized.join(found, F.col(source).eqNullSafe(F.col("_s")), "left")
