@@ -24,8 +24,10 @@ from dailymart.llm.words import Fingerprints, text_bytes
 from dailymart.sources.storage import shared_dir
 
 ANCHOR_BYTES = 64
-#: Texts are hashed in parts of this many bytes, and shards sorted in parts of about as many.
-PART_BYTES = 1 << 20
+#: Texts are hashed in parts of this many bytes.
+PART_BYTES = 1 << 18
+#: Shards are sorted in parts of about this many bytes, at 100 bytes of memory for each.
+SHARD_BYTES = 1 << 19
 #: Runs of one anchor that a shard takes at most.
 RUNS_PER_SHARD = 3000
 
@@ -151,7 +153,7 @@ def _sort_shard(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             while batch.num_rows:
                 anchor = batch.column("anchor").to_numpy()
                 total = size + np.cumsum(batch.column("starts").to_numpy() + length)
-                full = int(np.searchsorted(total, PART_BYTES))
+                full = int(np.searchsorted(total, SHARD_BYTES))
                 if full >= len(anchor):
                     waiting.append(batch)
                     size = int(total[-1])
