@@ -159,12 +159,20 @@ class Warehouse:
             storage.replace_table(calendar_for_listing(self.landing.landed_files), self.path("d_calendar"))
             rows.append(("d_calendar", None, True))
         else:
+            self.extend_calendar()
             rows.append(("d_calendar", None, False))
-        for name in VERSIONED_TABLES:
-            rows.append((name, "version", False))
+        for name, schema in VERSIONED_TABLES.items():
+            rows.append((name, "version", storage.create_empty(self.spark, self.version_path(name, 0), schema)))
         return self.spark.createDataFrame(
             rows, "table_name string, partitioned_by string, created boolean")
 
+    def extend_calendar(self) -> None:
+        """Append the business days that the listing has gained since the calendar was written."""
+        known = self.spark.read.parquet(self.path("d_calendar")).select("date_id")
+        new = calendar_for_listing(self.landing.landed_files).join(known, "date_id", "left_anti")
+        if not new.isEmpty():
+            storage.append_rows(new.coalesce(1), self.path("d_calendar"))
+
     def load_state(self) -> LoadState:
         """The load log, folded to one entry per day (its latest batch)."""
         log = storage.read_or_none(self.spark, self.path("load_log"), LOAD_LOG)

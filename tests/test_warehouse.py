@@ -96,6 +96,18 @@ def test_backfill_resumes_without_loading_a_day_twice(spark, last_days):
     assert _snapshot(house) == _snapshot(one)
 
 
+def test_days_that_land_after_the_first_load_get_date_ids(spark, last_days):
+    house = _house(spark)
+    listing = house.landing.landed_files
+    house.landing.use_table("landed_files", listing.where(F.col("ds") < last_days[-1]))
+    house.load(last_days[-2:-1])
+    later = wh.Warehouse(spark, _root(), house.root)
+    wh.daily_refresh(later, last_days[-1])
+    new = later.current("f_sales").where(F.col("ds") == last_days[-1])
+    assert new.where("date_id IS NOT NULL").count() > 0
+    assert later.current("d_calendar").count() == len(later.gate_rows())
+
+
 def test_table_definitions_create_once(spark):
     house = _house(spark)
     first = {r.table_name: r.created for r in house.define_tables().collect()}
