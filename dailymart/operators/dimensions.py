@@ -29,7 +29,7 @@ def _first_struct():
 
 
 def unseen(lines: DataFrame, prior: DataFrame, key: str, excluded: DataFrame | None = None) -> DataFrame:
-    """Lines whose key no prior row has; a NULL prior key matches nothing.
+    """Rows whose key no prior row has; a NULL prior key matches nothing.
 
     `excluded` optionally lists more keys to leave out (`key_id`), such as keys
     quarantined by an earlier load, which must not come back under a later name.
@@ -69,7 +69,8 @@ def latest_city(lines: DataFrame) -> DataFrame:
 def named_candidates(lines: DataFrame, prior: DataFrame, key: str, name: str,
                      excluded: DataFrame | None = None) -> DataFrame:
     """New keys of a one-name dimension with their first name and first (ds, label)."""
-    return first_seen(unseen(lines, prior, key, excluded), key, name)
+    # Lines are reduced to a row per key first, so a hot key never meets the join's shuffle.
+    return unseen(first_seen(lines, key, name), prior, key, excluded)
 
 
 def split_by_length(candidates: DataFrame, names: list[str], limit: int) -> tuple[DataFrame, DataFrame]:
@@ -127,9 +128,8 @@ def item_dimension(lines: DataFrame, prior: DataFrame,
 
 def customer_candidates(lines: DataFrame, prior: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
     """New customers: first line's names and ds, and the city of their latest line."""
-    new_lines = unseen(lines, prior, "customer_id", excluded)
-    names = first_seen(new_lines, "customer_id", "first_name", "last_name")
-    city = latest_city(new_lines).select("customer_id", "city_id", F.col("latest_at").alias("city_at"))
+    names = unseen(first_seen(lines, "customer_id", "first_name", "last_name"), prior, "customer_id", excluded)
+    city = latest_city(lines).select("customer_id", "city_id", F.col("latest_at").alias("city_at"))
     return names.join(city, "customer_id")
 
 

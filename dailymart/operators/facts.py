@@ -20,20 +20,23 @@ ID_DAY_SPAN = 10**10
 ID_BUCKETS = 4096
 
 
+def signed_lines(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The fact's rows before they are numbered, which is all that totals need."""
+    cal = F.broadcast(calendar.select("date_id", "date_actual"))
+    return lines.join(cal, F.to_date(lines["date_time"]) == cal["date_actual"], "left").select(
+        "uniq_id", "ds", "date_id", "item_id", "customer_id", "city_id", "quantity",
+        signed_amount().cast("decimal(10,2)").alias("payment_amount"))
+
+
 def sales_fact(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fact rows with `ds` (the load day, the partition column) kept last."""
-    cal = F.broadcast(calendar.select("date_id", "date_actual"))
-    rows = lines.join(cal, F.to_date(lines["date_time"]) == cal["date_actual"], "left")
     day_base = F.date_format("ds", "yyyyMMdd").cast("bigint") * F.lit(ID_DAY_SPAN)
     numbered = sequential_ids(
-        rows.select("uniq_id", "ds", "date_id", "item_id", "customer_id", "city_id", "quantity",
-                    signed_amount().alias("payment_amount")),
-        ["uniq_id"], [F.pmod(F.xxhash64("uniq_id"), F.lit(ID_BUCKETS))],
+        signed_lines(lines, calendar), ["uniq_id"], [F.pmod(F.xxhash64("uniq_id"), F.lit(ID_BUCKETS))],
         id_name="_ordinal", per=["ds"])
     return numbered.select(
         (day_base + F.col("_ordinal")).alias("id"), F.col("date_id").cast("int").alias("date_id"),
-        "item_id", "customer_id", "city_id", "quantity",
-        F.col("payment_amount").cast("decimal(10,2)").alias("payment_amount"), "ds")
+        "item_id", "customer_id", "city_id", "quantity", "payment_amount", "ds")
 
 
 def fact_columns(fact: DataFrame) -> DataFrame:

@@ -134,12 +134,12 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def total_revenue(spark: SparkSession, root: str) -> DataFrame:
     ctx = LandingContext(spark, root)
-    return facts.total_revenue(facts.sales_fact(ctx.staged_lines, ctx.calendar))
+    return facts.total_revenue(facts.signed_lines(ctx.staged_lines, ctx.calendar))
 
 
 def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     ctx = LandingContext(spark, root)
-    return facts.daily_sales_summary(facts.sales_fact(ctx.staged_lines, ctx.calendar))
+    return facts.daily_sales_summary(facts.signed_lines(ctx.staged_lines, ctx.calendar))
 
 
 def customer_week_orders(spark: SparkSession, root: str) -> DataFrame:
