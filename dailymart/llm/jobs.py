@@ -16,6 +16,7 @@ from dailymart.llm import (
     quality_rules,
     repeated_passages,
     toxicity,
+    word_model,
 )
 from dailymart.llm.sampling import sample_per_label
 from dailymart.sources.tables import read_table
@@ -111,9 +112,24 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """How surprising each document is to a model of the documents labelled as good, and whether it is kept."""
+    """How surprising each document is to a model of the documents labelled as good, and whether it is kept.
+
+    The words of a document are held against those of good ones, and so are its characters (`char_perplexity`);
+    it is kept when neither surprises more than `most` and `char_most`. A tenth of the good documents is not
+    counted: it shows how surprising good text is that the model has not seen.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    model = perplexity.train(docs.join(good, "doc_id", "left_semi"))
-    scored = docs.select("doc_id", "lang", perplexity.perplexity(F.col("text"), model).alias("perplexity"))
-    return perplexity.judge(scored, good.withColumn("trusted", F.lit(True)), by="doc_id")
+    trusted = docs.join(good.where(~_held_out(10, 3)), "doc_id", "left_semi")
+    chars = perplexity.train(trusted)
+    docs = docs.withColumn("perplexity", perplexity.perplexity(F.col("text"), chars))
+    scored = word_model.score(docs, word_model.train(trusted, chars)).checkpoint()
+    unseen = good.where(_held_out(10, 3))
+    if scored.join(unseen, "doc_id", "left_semi").where("loss IS NOT NULL").isEmpty():  # very few good documents
+        unseen = good
+    usual = scored.join(unseen, "doc_id", "left_semi").agg(F.sum("loss") / F.sum("n_words")).first()[0] or 0.0
+    unseen = unseen.withColumn("trusted", F.lit(True))
+    by_chars = perplexity.judge(scored, unseen, by="doc_id").withColumnsRenamed(
+        {"perplexity": "char_perplexity", "most": "char_most", "kept": "_kept"})
+    return (perplexity.judge(by_chars.withColumn("perplexity", word_model.perplexity(usual)), unseen, by="doc_id")
+            .select("doc_id", "lang", "perplexity", "most", (F.col("kept") & F.col("_kept")).alias("kept"), "char_perplexity", "char_most"))

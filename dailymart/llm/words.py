@@ -65,10 +65,10 @@ class Fingerprints:
         return mixed((self._sums[end] - self._sums[start]) * self._inverse[start])
 
 
-def word_hashes(texts: pa.Array, keep_punctuation: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first row, row after the last, word hashes, bounds) for runs of texts of about CHUNK_BYTES.
+def word_places(texts: pa.Array, keep_punctuation: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield (first row, row after the last, bytes, word starts, word ends, bounds) for runs of texts of about CHUNK_BYTES.
 
-    Words of row `first + i` are `hashes[bounds[i]:bounds[i + 1]]`. They are separated by
+    Words of row `first + i` are those from `bounds[i]` to `bounds[i + 1]`. They are separated by
     ASCII white space, or without `keep_punctuation` by every ASCII character that is neither
     letter nor digit.
     """
@@ -79,20 +79,22 @@ def word_hashes(texts: pa.Array, keep_punctuation: bool = True) -> Iterator[tupl
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + CHUNK_BYTES, side="right")) - 1)
         chunk = data[ends[first]:ends[last]]
         starts_at = ends[first:last + 1] - ends[first]
-        if not len(chunk):
-            yield first, last, np.zeros(0, np.uint64), np.zeros(last - first + 1, np.int64)
-            first = last
-            continue
         inside = np.zeros(len(chunk) + 2, dtype=bool)
         np.logical_not(separator[chunk], out=inside[1:-1])
         new_text = np.zeros(len(chunk) + 1, dtype=bool)
         new_text[starts_at] = True
         start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | new_text[:-1]))
         end = np.flatnonzero(inside[1:-1] & (~inside[2:] | new_text[1:])) + 1
-        yield first, last, Fingerprints(chunk)(start, end), np.searchsorted(start, starts_at)
+        yield first, last, chunk, start, end, np.searchsorted(start, starts_at)
         first = last
 
 
+def word_hashes(texts: pa.Array, keep_punctuation: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield (first row, row after the last, word hashes, bounds) for the runs of texts of `word_places`."""
+    for first, last, chunk, start, end, bounds in word_places(texts, keep_punctuation):
+        yield first, last, Fingerprints(chunk)(start, end) if len(chunk) else np.zeros(0, np.uint64), bounds
+
+
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `width` words, and their bounds.
 

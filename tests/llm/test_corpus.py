@@ -18,6 +18,7 @@ from dailymart.llm import (
     quality_rules,
     repeated_passages,
     toxicity,
+    word_model,
 )
 from dailymart.llm.suffix_arrays import suffix_array
 
@@ -250,6 +251,47 @@ def test_perplexity_tells_noise_from_trusted_text(spark):
     assert np.allclose(np.exp(nothing.logs), 1 / perplexity.SYMBOLS)
 
 
+@pytest.mark.parametrize("common_keys", [0, 7, 1000])
+def test_losses_of_word_pairs_equal_brute_force(spark, common_keys):
+    pick = random.Random(6)
+    own = words(3, 12)
+    good = [" ".join(own[k % 12] if pick.random() < 0.9 else pick.choice(own) for k in range(i, i + 20)) for i in range(30)]
+    texts = [None, "", " \n", " ".join(own), " ".join(own[::-1]), " ".join(own[:1] * 12), "new words " + own[0], *good[:3], good[0]]
+    chars = perplexity.train(frame(spark, good))
+    got = by_id(word_model.score(frame(spark, texts), word_model.train(frame(spark, good), chars), common_keys=common_keys))
+
+    def spelled(word):
+        kinds = perplexity.KINDS[list(f"   {word} ".encode())].tolist()
+        return np.exp(sum(chars.logs[sum(k * perplexity.SYMBOLS ** (3 - j) for j, k in enumerate(kinds[i:i + 4]))] for i in range(len(kinds) - 3)))
+
+    single = Counter(w for t in good for w in [*t.split(), ""])
+    pairs = Counter(p for t in good for p in zip(t.split(), [*t.split()[1:], ""], strict=True))
+
+    def discount(counts):
+        once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+        return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+
+    def alone(word):
+        cut = discount(single)
+        return (max(0, single[word] - cut) + cut * len(single) * spelled(word)) / single.total()
+
+    def after(word, following):
+        seen = {b: n for (a, b), n in pairs.items() if a == word}
+        if not seen:
+            return alone(following)
+        cut = discount(pairs)
+        return (max(0, seen.get(following, 0) - cut) + cut * len(seen) * alone(following)) / sum(seen.values())
+
+    for i, text in enumerate(texts):
+        own_words = (text or "").split()
+        if not own_words:
+            assert got[i]["loss"] is None and got[i]["n_words"] is None
+            continue
+        chances = [alone(own_words[0]), *map(after, own_words, [*own_words[1:], ""])]
+        assert got[i]["n_words"] == len(chances) and np.isclose(got[i]["loss"], -np.log(chances).sum(), rtol=1e-4)
+    assert got[3]["loss"] < got[4]["loss"]  # the same words in an order that trusted text does not have
+
+
 # Web pages
 
 
