@@ -38,6 +38,9 @@ SENTENCES = {
                  "is hereby granted, provided that the above copyright notice and this permission notice appear in "
                  "all copies",
     "gpl-free": "This program is free software",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                 "published by the Free Software Foundation",
+    "gpl-2-version": "either version 2 of the License, or (at your option) any later version",
     "gpl-2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                    "published by the Free Software Foundation, either version 2 of the License, or (at your option) "
                    "any later version",
@@ -65,6 +68,7 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-grant",)),
     ("GPL-2.0-or-later", ("gpl-free", "gpl-2-later")),
+    ("GPL-2.0-or-later", ("gpl-free", "gpl-terms", "gpl-2-version")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-3-later")),
     ("GPL-3.0", ("gpl-3-work",)),
     ("MPL-2.0", ("mpl-2",)),
@@ -79,7 +83,12 @@ RULES = (
 #: Every known sentence has one of these; texts without any are not cut into sentences.
 SIGNS = ("licen", "permi", "redistribut", "copyright", "software", "rights reserved")
 
-SENTENCE_END = r"[.!?;:]+(?=\s|$)"
+#: The full stop in "v. 2.0" ends no sentence.
+SENTENCE_END = r"[.!?;:]+(?=\s|$)(?!(?<=\b[vV]\.)\s+\d)"
+#: A line without letters and digits, such as an empty one in a comment.
+BLANK_LINE = r"\n[^\p{L}\p{N}]*\n"
+#: A line that names a holder of rights; the licence may begin right below it.
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright[^\p{L}\p{N}\n]*(?:c\)|\d{4})|c\)\s*\d{4}|(?<=©)\s*\d{4}).*$"
 
 
 def normalised(sentence: Column) -> Column:
@@ -98,7 +107,8 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add `license_sentences` and `licenses` to each document.
 
     Sentences end at a full stop, another end mark or a line break, and are also tried with
-    line breaks as spaces, since licence texts are often wrapped. When a longer rule of a family
+    line breaks as spaces, since licence texts are often wrapped; then they end at blank lines and
+    below copyright lines. When a longer rule of a family
     holds, the shorter ones that it contains are reported too. NULL and empty texts have none;
     existing columns of these names are replaced.
     """
@@ -108,7 +118,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     for sign in SIGNS:
         marked = marked | F.contains(body, F.lit(sign))
     by_line = _known(F.split(F.col(text), SENTENCE_END + r"|\n"))
-    wrapped = _known(F.split(F.regexp_replace(F.col(text), r"\n[\s#*/;]*", " "), SENTENCE_END))
+    wrapped = _known(F.split(F.regexp_replace(F.col(text), COPYRIGHT_LINE, "$0\n\n"), SENTENCE_END + "|" + BLANK_LINE))
     none = F.array().cast("array<string>")
     found = docs.select(*own, F.when(marked, F.array(by_line, wrapped)).otherwise(F.array(none, none)).alias("_found"))
     found = found.withColumn("_told", F.concat(

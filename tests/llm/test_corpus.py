@@ -146,6 +146,77 @@ def test_licences_follow_from_the_order_of_sentences(spark):
         *[[]] * len(ODD), ["MIT"], [], ["MIT"], ["Apache-2.0"], ["LicenseRef-all-rights-reserved"]]
 
 
+NOTICES = {
+    "MIT": """MIT License
+
+Copyright (c) 2020 Jane Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "Apache-2.0": """Copyright 2020 Jane Doe
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "BSD-3-Clause": """Copyright (c) 2020, Jane Doe
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "ISC": """Copyright (c) 2020 Jane Doe
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "GPL-2.0-or-later": """Copyright (C) 2020 Jane Doe
+
+This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.""",
+    "GPL-3.0-or-later": """Copyright (C) 2020 Jane Doe
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MPL-2.0": """Copyright (c) 2020 Jane Doe
+
+This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Unlicense": """Copyright 2020 Jane Doe
+This is free and unencumbered software released into the public domain.""",
+}
+
+
+def test_official_notices_are_found_under_a_copyright_line(spark):
+    # The holder of rights is made up.
+    rows = [(name, form) for name, notice in NOTICES.items() for form in (
+        notice, notice.replace("Doe\n\n", "Doe\n"), "\n".join(f" * {x}".rstrip() for x in notice.split("\n")), notice.replace("\n", "\r\n"))]
+    short = [(name, ids) for name, ids in licenses.RULES if name not in NOTICES or len(ids) == 1]
+    rows += [(name, "Copyright (c) 2020 Jane Doe\n" + ".\n".join(licenses.SENTENCES[i] for i in ids).replace(" the ", "\nthe ") + ".") for name, ids in short]
+    got = by_id(licenses.scan(frame(spark, [text for _, text in rows])))
+    assert [name for i, (name, _) in enumerate(rows) if name not in got[i]["licenses"]] == []
+
+
 # Quality rules
 
 
