@@ -115,7 +115,7 @@ def parse(html: str) -> Element:
 
 
 # A wrapper's parts are lists: [kind, optional, repeated, parts] for an element, and
-# ["", optional, fixed text or None, mean length] for a text.
+# ["", optional, fixed text or None, mean length] for a text. The fixed texts of a repeated group stand in lines.
 
 
 def _key(part: list) -> str:
@@ -126,7 +126,9 @@ def _unite(a: list, b: list, repeated: bool = False) -> list:
     """One part that matches what either does."""
     optional = a[1] or b[1]
     if not a[0]:
-        return ["", optional, a[2] if a[2] == b[2] else None, a[3] + b[3] if repeated else max(a[3], b[3])]
+        if repeated:
+            return ["", optional, None if None in (a[2], b[2]) else f"{a[2]}\n{b[2]}", a[3] + b[3]]
+        return ["", optional, a[2] if a[2] == b[2] else None, max(a[3], b[3])]
     return [a[0], optional, repeated or a[2] or b[2], _align(a[3], b[3], repeated)]
 
 
@@ -167,21 +169,41 @@ def _slots(parts: list[list]) -> int:
     return sum((x[3] if x[2] is None else 0) if not x[0] else _slots(x[3]) for x in parts)
 
 
+def _marked(part: list, tag: str) -> int:
+    """Characters in the slots of the outermost elements of a tag."""
+    if not part[0]:
+        return 0
+    return _slots(part[3]) if part[0].split()[0] == tag else sum(_marked(x, tag) for x in part[3])
+
+
+def _fixed(parts: list[list]) -> list[str]:
+    """The texts that stand on all pages."""
+    return [y for x in parts if not x[1] for y in (_fixed(x[3]) if x[0] else [] if x[2] is None else x[2].split("\n"))]
+
+
 def article_place(wrapper: list[list], pages: int) -> tuple[list[str], list[str]]:
-    """The kinds of the elements that lead to the article, and the template's own texts in it."""
+    """The kinds of the elements that lead to the article, and the template's own texts in it.
+
+    The way leads to an article or main element that has most of the changing text. Else it ends where text changes
+    beside the longest part, since headings, leads and short sections belong to the article.
+    """
     path: list[str] = []
     if pages < 2:  # nothing to tell slots from the template
         return path, []
+    total = _slots(wrapper)
+    goal = next((tag for tag in ("article", "main") if total and 10 * sum(_marked(x, tag) for x in wrapper) >= 8 * total), None)
     while True:
         inside = [x for x in wrapper if x[0] and x[3]]
         best = max(inside, key=lambda x: _slots(x[3]), default=None)
-        if (best is None or (path and path[-1].split()[0] == "article") or not any(x[0] for x in best[3])
-                or 10 * _slots(best[3]) < 8 * _slots(wrapper)):
+        if best is None or (path and path[-1].split()[0] == "article") or not any(x[0] for x in best[3]):
+            break
+        if not (goal and _marked(best, goal)) and _slots(best[3]) < _slots(wrapper):
             break
         path.append(best[0])
         wrapper = best[3]
-    fixed = [x[2] for part in wrapper for x in ([part] if not part[0] else [] if part[2] else part[3])
-             if not x[0] and x[2] is not None and not x[1]]
+        if best[0].split()[0] == goal:
+            goal = None
+    fixed = _fixed(wrapper)
     return path, fixed if pages >= PAGES_FOR_TEMPLATE and _slots(wrapper) > sum(map(len, fixed)) else []
 
 

@@ -385,6 +385,21 @@ def test_articles_of_pages_without_an_article_element(spark):
     assert found == {**{k: article(k) for k in range(12)}, 20: "", 21: "", 22: "A b c de <p>", 23: "just text"}
 
 
+@pytest.mark.parametrize("box", ["div id=content", "main"])
+def test_headings_and_leads_beside_the_text_stay(spark, box):
+    def parts(k):
+        return [f"Title {k}", " ".join(words(900 + k, 6)), *[" ".join(words(10 * k + i, 40)) for i in range(2 + k % 3)]]
+
+    def page(k):
+        title, lead, *body = parts(k)
+        return (f"<body><div class=top><ul><li>Home<li>News<li>Sport</ul></div><{box}><h1>{title}</h1><p>{lead}</p>"
+                f"<div class=body>{''.join(f'<p>{x}</p>' for x in body)}</div></{box.split()[0]}><div class=tail>Same words</div></body>")
+
+    rows = [(k, "http://a.example/x", page(k)) for k in range(12)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string").repartition(3)).collect()
+    assert {r["page_id"]: r["main_text"] for r in got} == {k: " ".join(parts(k)) for k in range(12)}
+
+
 # No rows
 
 
