@@ -8,7 +8,8 @@ All but the last stage keep the columns of the documents:
 * near_duplicates: one document of each group of near duplicates stays, that with the least doc_id.
 * repeated_passages: passages that start twice in the corpus are cut out of their documents; documents
   of which no word is left go.
-* benchmark_passages: documents that hold a benchmark item go.
+* benchmark_passages: documents that hold a benchmark item, or a long passage of one, go. Items under
+  LEAK_WORDS words do not count, since any text may hold them by chance.
 * mixture: sources are mixed to target weights. `taken` says how many words of a document the mix
   takes, repeats counted; documents of which it takes none go.
 """
@@ -26,6 +27,7 @@ from dailymart.sources.tables import read_table
 MIN_LANGUAGE_SCORE = 0.4
 #: Bytes of the shortest passage that counts as repeated: fewer than 50 words have.
 PASSAGE_BYTES = 200
+LEAK_WORDS = 6
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +54,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = benchmark_leaks.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    return found.where(~F.exists("leaks", lambda leak: leak["n_words"] >= LEAK_WORDS)).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

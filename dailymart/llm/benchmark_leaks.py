@@ -3,7 +3,7 @@
 A seed is a mask over a run of words that ignores some of them. A text and a benchmark item
 that agree in the words a mask looks at have the same hash there, so a passage is found even
 when words of it were replaced. Around each hit the two are laid side by side, and an item
-counts as leaked when enough of its words stand in the text.
+counts as leaked when enough of its words stand in the text, or enough of them close together.
 
 Benchmark items are sent to the tasks in blocks of at most `BLOCK_WORDS` words; a larger
 benchmark takes more passes over the texts, not more memory.
@@ -30,6 +30,27 @@ from dailymart.sources.storage import shared_dir
 SEEDS = ("1101100101", "1110010011", "1010110110")
 BLOCK_WORDS = 1_000_000
 FILTER_BITS = 24
+#: A passage of a longer item counts when this many of STRETCH words in a row agree.
+STRETCH_MATCHES, STRETCH = 13, 16
+#: Words left out or put in shift the rest of a passage by up to this many words at once.
+SHIFT = 3
+#: Items of this many words may have one replaced; shorter ones must stand in a text as they are.
+WORDS_FOR_CHANGE = 6
+
+
+def _run(n: int) -> int:
+    """Words in a row that an item of n words, shorter than a mask, keeps in a text: half of them when one is replaced."""
+    return n if n < WORDS_FOR_CHANGE else n // 2
+
+
+def _stands_close(same: np.ndarray, shortest: int) -> bool:
+    """Whether enough of an item's words agree, by the places in the item that do in one part of a text."""
+    n = len(same)
+    if n < shortest:
+        return same.sum() >= n - (n >= WORDS_FOR_CHANGE)
+    sums = np.concatenate([[0], np.cumsum(same)])
+    width = min(n, STRETCH)
+    return (sums[width:] - sums[:-width]).max() >= STRETCH_MATCHES
 
 
 def _seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
@@ -45,18 +66,17 @@ def _seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
 class SeedIndex:
     """The seed hashes of a block of items, with each item's words."""
 
-    def __init__(self, items: list[str | None], seeds: tuple[str, ...], min_words: int):
+    def __init__(self, items: list[str | None], seeds: tuple[str, ...]):
         self.items: list[np.ndarray] = []
         for _, _, hashes, bounds in word_hashes(pa.array(items, pa.string()), keep_punctuation=False):
             self.items.extend(hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
-        # An item shorter than a mask is looked for as a whole.
-        shortest = min(map(len, seeds))
-        lengths = {len(words) for words in self.items if min_words <= len(words) < shortest}
+        self.shortest = min(map(len, seeds))
+        runs = {_run(len(words)) for words in self.items if 0 < len(words) < self.shortest}
         self.tables = []
-        for seed in (*seeds, *("1" * n for n in sorted(lengths))):
+        for seed in (*seeds, *("1" * n for n in sorted(runs))):
             keys, owner, place = [np.zeros(0, np.uint64)], [], []
             for i, words in enumerate(self.items):
-                if len(words) >= min_words and (seed in seeds or len(words) == len(seed)):
+                if seed in seeds if len(words) >= self.shortest else len(words) and len(seed) == _run(len(words)):
                     found = _seed_hashes(words, seed)
                     keys.append(found)
                     owner.extend([i] * len(found))
@@ -94,13 +114,18 @@ def _find(index: SeedIndex, names: list, kind: pa.DataType, overlap: float) -> C
             for (text, item), begins in sorted(diagonals.items()):
                 wanted = index.items[item]
                 best, at = np.zeros(len(wanted), dtype=bool), None
+                near, before, close = best.copy(), min(begins), False
                 for begin in sorted(begins):
                     low, high = max(begin, bounds[text]), min(begin + len(wanted), bounds[text + 1])
                     same = words[low:high] == wanted[low - begin:high - begin]
                     # Words replaced or left out shift the rest, so near diagonals add up.
                     best[low - begin:high - begin] |= same
                     at = low - bounds[text] if at is None else at
-                if best.sum() >= overlap * len(wanted):
+                    if not close:
+                        near[:] &= begin - before <= SHIFT
+                        near[low - begin:high - begin] |= same
+                        before, close = begin, _stands_close(near, index.shortest)
+                if close or len(wanted) >= index.shortest and best.sum() >= overlap * len(wanted):
                     out[first + text].append({"item_id": names[item], "n_matched": int(best.sum()),
                                               "n_words": len(wanted), "at": int(at)})
         return pa.array(out, pa.list_(pa.struct([("item_id", kind), ("n_matched", pa.int32()),
@@ -110,14 +135,14 @@ def _find(index: SeedIndex, names: list, kind: pa.DataType, overlap: float) -> C
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-               item_text: str = "text", overlap: float = 0.6, min_words: int = 6,
+               item_text: str = "text", overlap: float = 0.6,
                seeds: tuple[str, ...] = SEEDS, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Add `leaks` to each document: the benchmark items of which it holds at least `overlap`.
+    """Add `leaks` to each document: the benchmark items of which it holds at least `overlap` or a long passage.
 
     Words are compared without case of ASCII punctuation between them. A leak has the item's id,
-    the item's words and how many of them the text holds, and the word where the first hit
-    begins. NULL and empty texts have no leaks; items under `min_words` words, which any text
-    may hold by chance, are not looked for. An existing column `leaks` is replaced.
+    the item's words and how many of them the text holds, and the word where the item would begin
+    by the first hit. NULL and empty texts have no leaks. Items of a few words are reported too, though a text
+    may hold them by chance; `n_words` tells them apart. An existing column `leaks` is replaced.
     """
     numbers = isinstance(benchmark.schema[item_id].dataType, T.IntegralType)
     items = benchmark.select(F.col(item_id).cast("bigint" if numbers else "string").alias("item_id"),
@@ -128,7 +153,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     def leaks(block: int) -> Column:
         dealt = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").distinct()
         rows = sorted(dealt.collect(), key=lambda r: (r["text"], r["item_id"] is None, r["item_id"]))
-        find = _find(SeedIndex([r["text"] for r in rows], seeds, min_words), [r["item_id"] for r in rows],
+        find = _find(SeedIndex([r["text"] for r in rows], seeds), [r["item_id"] for r in rows],
                      pa.int64() if numbers else pa.string(), overlap)
         kind = "bigint" if numbers else "string"
         return F.arrow_udf(find, f"array<struct<item_id:{kind},n_matched:int,n_words:int,at:int>>")(F.lower(F.col(text)))

@@ -134,6 +134,17 @@ def test_benchmark_items_are_found_despite_changed_words(spark):
     assert by_id(benchmark_leaks.find_leaks(frame(spark, texts), benchmark.limit(0)))[len(ODD)]["leaks"] == []
 
 
+def test_passages_of_long_items_and_short_items_are_found(spark):
+    long, short, tiny = words(15, 200), words(16, 8), words(17, 3)
+    around = words(18, 60), words(19, 60)
+    parts = [long[90:120], [w if i % 7 else "new" for i, w in enumerate(long[50:80])], [*long[20:30], "more", *long[30:40]], long[5:15],
+             short, [*short[:5], "new", *short[6:]], ["new", *short[1:4], "new", *short[5:]], tiny, tiny[:2]]
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate((long, short, tiny))], "item_id int, text string")
+    texts = [" ".join([*around[0], *x, *around[1]]) for x in parts]
+    got = by_id(benchmark_leaks.find_leaks(frame(spark, texts), benchmark))
+    assert [[x["item_id"] for x in got[i]["leaks"]] for i in range(len(texts))] == [[0], [0], [0], [], [1], [1], [], [2], []]
+
+
 # Licences
 
 
