@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dailymart.llm import (
     benchmark_leaks,
+    fill_in_middle,
     languages,
     licenses,
     mixing,
@@ -16,7 +17,9 @@ from dailymart.llm import (
     quality_rules,
     repeated_passages,
     toxicity,
+    vector_search,
     word_model,
+    word_runs,
 )
 from dailymart.llm.sampling import sample_per_label
 from dailymart.sources.tables import read_table
@@ -133,3 +136,31 @@ def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         {"perplexity": "char_perplexity", "most": "char_most", "kept": "_kept"})
     return (perplexity.judge(by_chars.withColumn("perplexity", word_model.perplexity(usual)), unseen, by="doc_id")
             .select("doc_id", "lang", "perplexity", "most", (F.col("kept") & F.col("_kept")).alias("kept"), "char_perplexity", "char_most"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in its form for training on filling in the middle, by checksums of it and of the text rebuilt from it."""
+    docs = fill_in_middle.move_middles(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return docs.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in each document: their number, the longest, and checksums of them all and of what is left.
+
+    Of runs of equal length the first counts, then that of the smaller period.
+    """
+    found = docs.select("doc_id", word_runs.word_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listing = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(listing, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the greatest inner products with each hundredth vector."""
+    return vector_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

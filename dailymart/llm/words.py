@@ -113,3 +113,13 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.nda
     whole = (at + width <= end) | (at == first)
     kept = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     return mixed(total[whole]), np.concatenate([[0], np.cumsum(kept)])
+
+
+def byte_runs(texts: pa.Array, size: int = 4 * CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield (first row, row after the last, bytes, each text's first byte and the end) for runs of texts of about `size` bytes."""
+    data, ends = text_bytes(texts)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, side="right")) - 1)
+        yield first, last, data[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
+        first = last
