@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dailymart.llm.words import mixed, word_hashes, word_places
+from dailymart.llm.words import mixed, text_bytes, word_hashes, word_places
 
 #: A run has at least so many periods and so many words.
 LEAST_PERIODS = 4
@@ -216,7 +216,7 @@ def _kept_text(chunk: np.ndarray, texts_at: np.ndarray, start: np.ndarray, end:
 
 def _runs_of_texts(texts: pa.Array) -> pa.Array:
     n_words, n_runs, runs, sizes, bodies = [], [], [np.zeros((0, 3), np.int64)], [], []
-    data_ends = np.concatenate([[0], np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    _, data_ends = text_bytes(texts)
     for (first, last, chunk, start, end, bounds), (_, _, hashes, _) in zip(word_places(texts), word_hashes(texts), strict=True):
         counts = np.diff(bounds)
         text = np.repeat(np.arange(last - first), counts)
@@ -232,8 +232,7 @@ def _runs_of_texts(texts: pa.Array) -> pa.Array:
         n_words.append(counts)
         sizes.append(size)
         bodies.append(body)
-    ends = [np.concatenate([[0], *map(np.cumsum, [np.concatenate(x)])]).astype(np.int32) if x else np.zeros(1, np.int32)
-            for x in (n_runs, sizes)]
+    ends = [np.cumsum(np.concatenate([[0], *x])).astype(np.int32) for x in (n_runs, sizes)]
     columns = np.concatenate(runs).T
     one = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=["start", "length", "period"])
     kept = pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends[1]), pa.py_buffer(b"".join(bodies)))
