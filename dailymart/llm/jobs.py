@@ -54,7 +54,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its class of near duplicates, named by the least doc_id in it."""
     docs = near_duplicates.classify(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
-    names = docs.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    # A checkpoint before the join lets Spark split the documents of a very large class.
+    names = docs.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")).checkpoint()
     return docs.join(names, "class_key").select("doc_id", "class_id", "n_links", "class_size")
 
 
@@ -100,11 +101,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the passages of 400 bytes that start twice in the corpus."""
+    """What is left of each document without the passages of 400 bytes that start twice in the corpus.
+
+    In `text`, characters of which a cut took a part are left out; the checksum is of the bytes left.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return (repeated_passages.remove_repeats(docs.withColumn("n_bytes", size))
-            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                    repeated_passages.whole_characters(F.col("kept")).alias("text")))
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

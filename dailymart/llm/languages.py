@@ -9,13 +9,13 @@ the most words. The model is fitted on the driver from a bounded sample of label
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +25,14 @@ UNKNOWN = "und"
 #: Words of one chain. Longer texts are several chains, which bounds time and memory per word.
 CHAIN = 64
 LONGEST_TRAINING_TEXT = 50_000
+#: Chains of words that the model is fitted on, of each language.
+TRAINING_CHAINS = 1000
+#: Bounds on the memory of a task: distinct words whose scores it keeps, texts and chains that it labels at once.
+KNOWN_WORDS = 100_000
+TEXTS_AT_ONCE = 250
+CHAINS_AT_ONCE = 1024
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def features(word: str) -> list[str]:
@@ -85,12 +91,16 @@ def _switched(texts: dict[str, list[list[str]]], seed: int = 3) -> Iterator[tupl
 class LanguageModel:
     """Feature weights and transitions, fitted by gradient ascent on the chains' likelihood."""
 
-    def __init__(self, texts: dict[str, list[str]], steps: int = 25, chains: int = 3000, penalty: float = 1e-6):
+    def __init__(self, texts: dict[str, list[str]], steps: int = 25, chains: int = TRAINING_CHAINS, penalty: float = 1e-6):
         self.names = sorted(texts)
         cleaned = {name: [clean_words(t) for t in texts[name]] for name in self.names}
         rows = list(_switched(cleaned))
-        order = np.random.default_rng(4).permutation(len(rows))[:chains]
-        rows = [rows[i] for i in order]
+        picked: dict[int, list] = {}
+        for i in np.random.default_rng(4).permutation(len(rows)):
+            own = picked.setdefault(rows[i][1][0], [])
+            if len(own) < chains:
+                own.append(rows[i])
+        rows = list(chain.from_iterable(own for _, own in sorted(picked.items())))
         kinds = {w for words, _ in rows for w in words}
         seen = Counter(chain.from_iterable(map(features, kinds)))
         common = {f"<{w}>" for w, n in Counter(chain.from_iterable(words for words, _ in rows)).items() if n > 2}
@@ -146,8 +156,8 @@ class LanguageModel:
 
 
 def clean_words(text: str | None) -> list[str]:
-    """The lower-case words of a text with at least one letter, without marks and digits."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).split()
+    """The lower-case words of a text with at least one letter, each without its marks and digits."""
+    return [letters for word in (text or "").lower().split() if (letters := NOT_LETTERS.sub("", word))]
 
 
 def _label(model: LanguageModel) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
@@ -179,9 +189,9 @@ def _label(model: LanguageModel) -> Callable[[Iterator[pa.Array]], Iterator[pa.A
         place = np.arange(len(emitted)) - first_word[text_of]
         row, column = first_chain[text_of] + place // CHAIN, place % CHAIN
         sums = np.zeros((len(texts), len(model.names)))
-        for low in range(0, int(chains.sum()), 4096):  # chains are in order, so each part is a slice
-            a, b = np.searchsorted(row, [low, low + 4096])
-            part = np.zeros((min(4096, int(chains.sum()) - low), CHAIN, len(model.names)), dtype=np.float32)
+        for low in range(0, int(chains.sum()), CHAINS_AT_ONCE):  # chains are in order, so each part is a slice
+            a, b = np.searchsorted(row, [low, low + CHAINS_AT_ONCE])
+            part = np.zeros((min(CHAINS_AT_ONCE, int(chains.sum()) - low), CHAIN, len(model.names)), dtype=np.float32)
             used = np.zeros(part.shape[:2], dtype=bool)
             part[row[a:b] - low, column[a:b]] = emitted[a:b]
             used[row[a:b] - low, column[a:b]] = True
@@ -201,11 +211,11 @@ def _label(model: LanguageModel) -> Callable[[Iterator[pa.Array]], Iterator[pa.A
         scores: list[np.ndarray] = [np.zeros((0, len(model.names)), np.float32)]
         for texts in batches:
             parts = []
-            for low in range(0, len(texts), 1000):
-                if len(known) > 400_000:  # a bound on memory; words are scored again when met again
+            for low in range(0, len(texts), TEXTS_AT_ONCE):
+                if len(known) > KNOWN_WORDS:  # words are scored again when met again
                     known.clear()
                     scores[:] = [np.zeros((0, len(model.names)), np.float32)]
-                parts.append(batch(texts.slice(low, 1000), known, scores))
+                parts.append(batch(texts.slice(low, TEXTS_AT_ONCE), known, scores))
             yield pa.concat_arrays(parts)
 
     return label
@@ -214,6 +224,7 @@ def _label(model: LanguageModel) -> Callable[[Iterator[pa.Array]], Iterator[pa.A
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 300) -> LanguageModel:
     """Fit the model on about `per_language` texts of each language, none over LONGEST_TRAINING_TEXT characters.
 
+    Of each language's texts, at most TRAINING_CHAINS pieces of up to CHAIN words are used.
     Without any labelled text the model knows no language.
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(

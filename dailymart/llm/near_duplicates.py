@@ -197,7 +197,8 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = state
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        # A checkpoint before the join lets Spark split the neighbours of a node that has very many.
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
         up = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = up.groupBy("u").agg(F.min("v").alias("m"))
         edges = (up.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))

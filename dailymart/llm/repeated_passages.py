@@ -213,6 +213,11 @@ def _cut(length: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
     return cut
 
 
+def whole_characters(kept: Column) -> Column:
+    """The bytes that are left of a text as a string, without characters of which a part was cut off."""
+    return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def _text_key(text: Column) -> list[Column]:
     """96 bits that stand for a text, as two numbers."""
     return [F.xxhash64(text).alias("_k1"), F.crc32(text.cast("binary")).alias("_k2")]
@@ -244,7 +249,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, runs_
     # Each run once, with the place of one of its copies; which one may differ between attempts, hence the checkpoint.
     contents = places.groupBy("anchor", "content").agg(
         F.sum("copies").alias("copies"), *[F.first(c).alias(c) for c in (*key, "first", "starts")]).checkpoint()
-    unlike = contents.groupBy("anchor").agg(F.count("*").alias("unlike")).where("unlike > 1")
+    unlike = contents.groupBy("anchor").agg(F.count("*").alias("unlike")).where("unlike > 1").checkpoint()
     wanted = (contents.join(unlike, "anchor").groupBy(*key)
               .agg(F.collect_list(F.struct("anchor", "content", "first", "starts", "unlike")).alias("wanted")))
     pieces = (texts.select(*_text_key(F.col("text")), "text").dropDuplicates(key).join(wanted, key)

@@ -288,7 +288,7 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     sounds = {"aa": ["tha", "ing", "wo", "er"], "bb": ["ßch", "ung", "ei", "rr"]}
     train = [(speech(i, sounds[k], 40), k) for k in sounds for i in range(30)]
     model = languages.train(spark.createDataFrame([*train, (None, "aa"), ("x", None)], "text string, lang string"))
-    texts = [None, "", "12 ... 5", speech(90, sounds["aa"], 30), speech(91, sounds["bb"], 3000),
+    texts = [None, "", "12 ² ½ ... 5", speech(90, sounds["aa"], 30), speech(91, sounds["bb"], 3000),
              speech(92, sounds["aa"], 20) + " " + speech(93, sounds["bb"], 60)]
     got = by_id(frame(spark, texts).select("doc_id", languages.identify(F.col("text"), model).alias("found")))
     assert [got[i]["found"]["lang"] for i in range(6)] == ["und", "und", "und", "aa", "bb", "bb"]

@@ -1,5 +1,6 @@
 """The corpus pipeline over documents made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -39,3 +40,27 @@ def test_each_stage_acts_and_keeps_clean_documents(spark, scratch_dir):
     assert {"doc_id", "text", "taken"} <= set(final.columns)
     assert final.where(F.col("taken") > 2 * F.col("size")).count() == 0
     assert {r["doc_id"] for r in final.collect()} <= {*clean, 35, 36}
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch_dir):
+    texts = [" ".join(words(k, 60)) for k in range(8)]
+    texts += [f"{texts[0]} {' '.join(words(50, 90))}", f"{texts[0]} {' '.join(words(51, 90))}", " ".join(words(52, 40_000))]
+    names = ["kept", "n_removed", "n_spans", "class_key", "n_links", "text_key", "leaks", "clear", "a.b"]
+    rows = [(k, t, "aa", None, *[f"{n}{k}" for n in names]) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"`{n}` string" for n in names))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, scratch_dir).checkpoint()
+        assert left.columns == docs.columns
+    got = {r["doc_id"]: r for r in left.collect()}
+    assert sorted(got) == [*range(1, 8), 8, 9, 10]  # the first document stands whole in two others
+    assert all(tuple(got[k])[4:] == rows[k][4:] for k in got)
+    assert got[10]["text"] == texts[10] and texts[0] not in got[8]["text"]
+
+
+def test_documents_without_any_language_label_are_an_error(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
+    with pytest.raises(ValueError, match="language label"):
+        corpus_pipeline.with_language(spark, docs, scratch_dir)
+    assert corpus_pipeline.with_language(spark, docs.limit(0), scratch_dir).count() == 0
