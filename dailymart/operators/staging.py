@@ -72,6 +72,18 @@ def classify_order_lines(orders: DataFrame, days: DataFrame, landed_files: DataF
     return ranked.withColumn("_role", role).drop("_rank", "_prev_ds", "_claimed")
 
 
+def with_outcomes(classified: DataFrame) -> DataFrame:
+    """Each day's first line of every key, with its role as its `outcome`."""
+    return classified.where(F.col("_role") != SAME_DAY_REPEAT).withColumnRenamed("_role", "outcome")
+
+
+def classify_actions(activity: DataFrame) -> DataFrame:
+    """Each day's first row of every action, staged or kept out because an earlier day has the action."""
+    first = keep_first(activity, ["ds", "uniq_id"], ["row_label"])
+    taken = F.min("ds").over(Window.partitionBy("uniq_id")) < F.col("ds")
+    return first.withColumn("outcome", F.when(taken, EARLIER_DAY).otherwise(STAGED))
+
+
 def staged_lines(classified: DataFrame) -> DataFrame:
     """The staged order lines in the staging schema, plus the `row_label` they came from.
 

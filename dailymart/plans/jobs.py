@@ -340,7 +340,7 @@ def daily_refresh(spark: SparkSession, root: str, ds: dt.date | None = None,
     if day is None:
         raise wh.DayRejected("the landing folder has no accepted day")
     wh.daily_refresh(house, day)
-    return facts.fact_columns(house.read_days("f_sales", [day]))
+    return facts.fact_columns(house.table("f_sales", days=[day]))
 
 
 def backfill(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None,
@@ -350,7 +350,7 @@ def backfill(spark: SparkSession, root: str, start: dt.date | None = None, end:
     end = end or house.latest_accepted_day()
     start = start or end - dt.timedelta(days=6)
     wh.backfill(house, start, end, days_per_batch)
-    return house.current("d_customer").select(*dimensions.CUSTOMER_COLUMNS)
+    return house.table("d_customer").select(*dimensions.CUSTOMER_COLUMNS)
 
 
 def full_rebuild(spark: SparkSession, root: str, warehouse_root: str | None = None,

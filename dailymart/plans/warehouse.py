@@ -2,50 +2,45 @@
 
 A `Warehouse` binds a landing folder (the feeds and the prior dimensions) to a
 warehouse folder it writes. `load(days)` is the one load step; a daily refresh,
-a backfill and a full rebuild are all calls of it:
+a backfill and a full rebuild are all calls of it, and `withdraw(days)` undoes it:
 
 1. The gate report decides which days may load; nothing is written for a
    rejected day, and a backfill logs it as skipped with the reason.
-2. The accepted days are staged together, set-based: one shuffle on the line
-   key classifies every order line of all the days, with the keys that earlier
-   loads already took as input, so a batch of days gives exactly what loading
-   them one by one in date order gives. Staging partitions of these days are
-   replaced (dynamic partition overwrite).
-3. City, item and customer dimensions are written as a new version folder,
-   computed from the previous version and the staged lines of the batch (read
-   back from the written staging, which also cuts the lineage).
-4. The sales fact replaces the day partitions of the batch.
-5. A row per day is appended to the load log. The log is the commit: readers
-   see only days it lists, and it names the dimension version in force.
-
-Loading a day older than a day already loaded replays every later loaded day in
-the same batch, starting from the dimension version of the last clean batch, so
-the result never depends on the order days arrive in. A stopped load is resumed
-by loading the same days again: committed days are skipped, an uncommitted
-batch is redone from scratch because its partial writes are never read.
+2. The accepted days are staged together. A line key belongs to the earliest loaded day
+   that has it, so a load may also move lines of other days between staging and
+   quarantine; only days that share such a key are written anew (`keyed_lines`).
+3. The sales fact is written for the days whose staged lines changed, and for those with
+   lines on dates that the calendar has gained.
+4. City, item and customer dimensions follow from the prior dimensions and the staged
+   lines. Days after all loaded ones extend the last dimensions; any other change
+   derives them from all staged lines, so the order of loads never matters.
+5. The load's manifest makes all of it readable in one step (`day_store`). A stopped load is
+   resumed by loading the same days again.
 
 Everything Spark's driver handles is one row per business day (the gate report and
-the load log), never the feed volume.
+the manifest), never the feed volume.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailymart import schemas
+from dailymart.functions.columns import fits_decimal
 from dailymart.operators import dimensions, facts, gates, staging
 from dailymart.operators.calendar import calendar_for_listing
-from dailymart.sources import storage
+from dailymart.plans.keyed_lines import OUTCOME, KeyedLines
+from dailymart.sources.day_store import DayStore, StoreState
 from dailymart.sources.tables import Landing
 
 LOADED = "loaded"
 SKIPPED = "skipped"
+WITHDRAWN = "withdrawn"
 # Size of one written file that the day partitions aim at.
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
@@ -54,62 +49,37 @@ LOAD_LOG = T.StructType([
     T.StructField("ds", T.DateType(), False),
     T.StructField("status", T.StringType(), False),
     T.StructField("reason", T.StringType(), True),
-    T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("committed_at", T.TimestampNTZType(), False),
 ])
 
-STAGED_ORDERS_STORED = T.StructType(schemas.STAGED_ORDERS.fields + [T.StructField("row_label", T.LongType(), False)])
-D_CITY_STORED = T.StructType(schemas.D_CITY.fields + [
-    T.StructField("first_ds", T.DateType(), True), T.StructField("first_label", T.LongType(), True)])
-D_ITEM_STORED = T.StructType(schemas.D_ITEM.fields + [
-    T.StructField("first_ds", T.DateType(), True), T.StructField("first_label", T.LongType(), True)])
-D_CUSTOMER_STORED = T.StructType(schemas.D_CUSTOMER.fields + [
-    T.StructField("first_ds", T.DateType(), True), T.StructField("first_label", T.LongType(), True),
-    T.StructField("city_at", T.TimestampNTZType(), True)])
-DIMENSION_QUARANTINE_STORED = T.StructType(schemas.DIMENSION_QUARANTINE.fields + [
-    T.StructField("first_ds", T.DateType(), True), T.StructField("first_label", T.LongType(), True)])
-F_SALES_STORED = T.StructType(schemas.F_SALES.fields + [T.StructField("ds", T.DateType(), False)])
-
-# Day-partitioned tables: name -> stored schema.
-DAY_TABLES = {
+ROW_LABEL = T.StructField("row_label", T.LongType(), False)
+STAGED_ORDERS_STORED = T.StructType([*schemas.STAGED_ORDERS.fields, ROW_LABEL])
+FIRST_LINE = [T.StructField("first_ds", T.DateType(), True), T.StructField("first_label", T.LongType(), True)]
+F_SALES_STORED = T.StructType([*schemas.F_SALES.fields, T.StructField("ds", T.DateType(), False)])
+PRICES_STORED = T.StructType([*schemas.STAGED_PRICES.fields, T.StructField("ds", T.DateType(), False)])
+
+# Tables derived from all loads together, written whole: name -> stored schema.
+WHOLE_TABLES = {
+    "d_city": T.StructType([*schemas.D_CITY.fields, *FIRST_LINE]),
+    "d_item": T.StructType([*schemas.D_ITEM.fields, *FIRST_LINE]),
+    "d_customer": T.StructType([*schemas.D_CUSTOMER.fields, *FIRST_LINE, T.StructField("city_at", T.TimestampNTZType(), True)]),
+    "dimension_quarantine": T.StructType([*schemas.DIMENSION_QUARANTINE.fields, *FIRST_LINE]),
+}
+TABLES = {
     "staged_orders": STAGED_ORDERS_STORED,
     "order_quarantine": schemas.ORDER_QUARANTINE,
     "staged_activity": schemas.STAGED_ACTIVITY,
     "staged_research": schemas.STAGED_RESEARCH,
     "f_sales": F_SALES_STORED,
+    "staged_prices": schemas.STAGED_PRICES,
+    **WHOLE_TABLES,
 }
-# Tables written as a new version folder per load batch.
-VERSIONED_TABLES = {
-    "d_city": D_CITY_STORED,
-    "d_item": D_ITEM_STORED,
-    "d_customer": D_CUSTOMER_STORED,
-    "dimension_quarantine": DIMENSION_QUARANTINE_STORED,
-}
-SNAPSHOT_TABLES = {"staged_prices": schemas.STAGED_PRICES}
 
 
 class DayRejected(gates.GateFailed):
     """A requested day did not pass completeness or the gates."""
 
 
-@dataclass
-class LoadState:
-    """What the load log says: the batch that last loaded each day, and each batch's days."""
-
-    day_batch: dict = field(default_factory=dict)
-    batch_days: dict = field(default_factory=dict)
-    skipped: dict = field(default_factory=dict)
-    last_batch: int = 0
-
-    @property
-    def loaded_days(self) -> list[dt.date]:
-        return sorted(self.day_batch)
-
-    @property
-    def version(self) -> int | None:
-        """The batch whose dimension version is in force (the latest that loaded a day)."""
-        return max(self.day_batch.values()) if self.day_batch else None
-
-
 def skip_reason(row) -> str:
     if not row["complete"]:
         return "incomplete: not all four files landed"
@@ -118,6 +88,24 @@ def skip_reason(row) -> str:
     return "activity gate: too few distinct customers"
 
 
+def order_lines(store: DayStore) -> KeyedLines:
+    """Order lines with their outcome, from which staged orders and the order quarantine are read."""
+    return KeyedLines(store, "order_lines", schemas.ORDER_LOG, fits_decimal("payment_amount", 10, 2))
+
+
+def activity_lines(store: DayStore) -> KeyedLines:
+    return KeyedLines(store, "activity_lines", T.StructType([*schemas.STAGED_ACTIVITY.fields, ROW_LABEL]))
+
+
+def staged_orders(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col(OUTCOME) == staging.STAGED).select(
+        *[F.col(f.name).cast(f.dataType) for f in STAGED_ORDERS_STORED.fields])
+
+
+def order_quarantine(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col(OUTCOME) != staging.STAGED).select("uniq_id", "ds", "row_label", F.col(OUTCOME).alias("reason"))
+
+
 class Warehouse:
     """A warehouse folder loaded from one landing folder."""
 
@@ -127,9 +115,11 @@ class Warehouse:
         self.landing = Landing(spark, landing_root)
         if listing is not None:
             self.landing.use_table("landed_files", listing)
-        self.root = root.rstrip("/")
-        self._gate_rows = None
-        self._files_per_day = {}
+        self.store = DayStore(spark, root)
+        self.orders, self.activity = order_lines(self.store), activity_lines(self.store)
+        self._gate_rows: dict[dt.date, dict] = {}
+        self._all_gates = False
+        self._files_per_day: dict[str, int] = {}
 
     def files_per_day(self, feed: str) -> int:
         """Files per day partition for a feed: its largest landed file over the target size."""
@@ -139,129 +129,88 @@ class Warehouse:
             self._files_per_day[feed] = max(1, -(-int(biggest) // TARGET_FILE_BYTES))
         return self._files_per_day[feed]
 
-    # --- paths and reads -------------------------------------------------------------------
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/version={version:08d}"
+    # --- reads -----------------------------------------------------------------------------
+
+    def loaded_days(self, state: StoreState | None = None) -> list[dt.date]:
+        return sorted((state or self.store.state()).days.get("order_lines", {}))
+
+    def prior(self, table: str) -> DataFrame:
+        """A dimension before any load, with the columns that loads keep; the quarantine is empty then."""
+        given = {"d_city": self.landing.city_dim, "d_item": self.landing.item_dim, "d_customer": self.landing.customer_dim}.get(table)
+        schema = WHOLE_TABLES[table]
+        if given is None:
+            return self.spark.createDataFrame([], schema)
+        given = dimensions.with_lineage(given, ("city_at", "timestamp_ntz"))
+        return given.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    def table(self, name: str, state: StoreState | None = None, days: Collection[dt.date] | None = None) -> DataFrame:
+        """A table as it is now or as of an earlier state; `days` restricts a day-partitioned one to some business days."""
+        state = state or self.store.state()
+        if name == "staged_orders":
+            return staged_orders(self.orders.read(state, days))
+        if name == "order_quarantine":
+            return order_quarantine(self.orders.read(state, days))
+        if name == "staged_activity":
+            return self.activity.read(state, days).where(F.col(OUTCOME) == staging.STAGED).select(*schemas.STAGED_ACTIVITY.fieldNames())
+        if name == "staged_prices":
+            prices = self.store.read_days(state, "price_snapshots", PRICES_STORED, days)
+            latest = prices.agg(F.max("ds").alias("ds"))
+            return prices.join(F.broadcast(latest), "ds", "left_semi").select(*schemas.STAGED_PRICES.fieldNames())
+        if name == "d_calendar":
+            folder = self.store.folder(name, state.tables.get(name, 0))
+            return self.spark.read.parquet(folder) if name in state.tables else calendar_for_listing(self.landing.landed_files)
+        if name == "load_log":
+            rows = [(e["load"], dt.date.fromisoformat(e["ds"]), e["status"], e["reason"], dt.datetime.fromisoformat(e["at"]))
+                    for e in state.log]
+            return self.spark.createDataFrame(rows, LOAD_LOG)
+        if name in WHOLE_TABLES:
+            return self.store.read_table(state, name, WHOLE_TABLES[name]) if name in state.tables else self.prior(name)
+        return self.store.read_days(state, name, TABLES[name], days)
 
     def define_tables(self) -> DataFrame:
-        """Create every table empty with its types unless it exists; one row per table."""
-        rows = []
-        for name, schema in DAY_TABLES.items():
-            rows.append((name, "ds", storage.create_empty(self.spark, self.path(name), schema, "ds")))
-        for name, schema in SNAPSHOT_TABLES.items():
-            rows.append((name, None, storage.create_empty(self.spark, self.path(name), schema)))
-        rows.append(("load_log", None, storage.create_empty(self.spark, self.path("load_log"), LOAD_LOG)))
-        if storage.read_or_none(self.spark, self.path("d_calendar")) is None:
-            storage.replace_table(calendar_for_listing(self.landing.landed_files), self.path("d_calendar"))
-            rows.append(("d_calendar", None, True))
-        else:
-            self.extend_calendar()
-            rows.append(("d_calendar", None, False))
-        for name, schema in VERSIONED_TABLES.items():
-            rows.append((name, "version", storage.create_empty(self.spark, self.version_path(name, 0), schema)))
-        return self.spark.createDataFrame(
-            rows, "table_name string, partitioned_by string, created boolean")
-
-    def extend_calendar(self) -> None:
-        """Append the business days that the listing has gained since the calendar was written."""
-        known = self.spark.read.parquet(self.path("d_calendar")).select("date_id")
-        new = calendar_for_listing(self.landing.landed_files).join(known, "date_id", "left_anti")
-        if not new.isEmpty():
-            storage.append_rows(new.coalesce(1), self.path("d_calendar"))
-
-    def load_state(self) -> LoadState:
-        """The load log, folded to one entry per day (its latest batch)."""
-        log = storage.read_or_none(self.spark, self.path("load_log"), LOAD_LOG)
-        state = LoadState()
-        if log is None:
-            return state
-        latest = log.groupBy("ds").agg(F.max_by(F.struct("batch_id", "status", "reason"), "batch_id").alias("l"))
-        for row in latest.select("ds", "l.*").collect():
-            state.last_batch = max(state.last_batch, row["batch_id"])
-            if row["status"] == LOADED:
-                state.day_batch[row["ds"]] = row["batch_id"]
-                state.batch_days.setdefault(row["batch_id"], []).append(row["ds"])
-            else:
-                state.skipped[row["ds"]] = row["reason"]
-        all_batches = log.agg(F.max("batch_id")).first()[0]
-        state.last_batch = max(state.last_batch, all_batches or 0)
-        return state
-
-    def _days_frame(self, days) -> DataFrame:
-        return self.spark.createDataFrame([(d,) for d in sorted(days)], "ds date")
-
-    @staticmethod
-    def _on_days(df: DataFrame, days) -> DataFrame:
-        """Rows of the listed days, as a literal filter on `ds`.
-
-        A literal list (at most one entry per calendar day) prunes day partitions when
-        the scan is planned and reaches an unpartitioned Parquet scan as a pushed filter;
-        a semi-join against a small frame would read every partition first.
-        """
-        return df.where(F.col("ds").isin(sorted(days)))
-
-    def read_days(self, table: str, days=None) -> DataFrame:
-        """A day-partitioned table restricted to committed days (or to the given ones)."""
-        days = self.load_state().loaded_days if days is None else days
-        return self._on_days(self.spark.read.schema(DAY_TABLES[table]).parquet(self.path(table)), days)
-
-    def read_version(self, table: str, version: int | None) -> DataFrame:
-        """A versioned table as of `version`; the original dimension before any load."""
-        if version is None:
-            prior = {"d_city": self.landing.city_dim, "d_item": self.landing.item_dim,
-                     "d_customer": self.landing.customer_dim}.get(table)
-            if prior is None:
-                return self.spark.createDataFrame([], VERSIONED_TABLES[table])
-            stored = dimensions.with_lineage(prior)
-            if table == "d_customer":
-                stored = dimensions.with_lineage(stored, ("city_at", "timestamp_ntz"))
-            return stored.select(*[F.col(f.name).cast(f.dataType) for f in VERSIONED_TABLES[table].fields])
-        return self.spark.read.schema(VERSIONED_TABLES[table]).parquet(self.version_path(table, version))
-
-    def current(self, table: str) -> DataFrame:
-        """The committed state of any table."""
-        if table in DAY_TABLES:
-            return self.read_days(table)
-        if table in VERSIONED_TABLES:
-            return self.read_version(table, self.load_state().version)
-        if table == "d_calendar":
-            return self.spark.read.parquet(self.path("d_calendar"))
-        if table in SNAPSHOT_TABLES:
-            return self.spark.read.schema(SNAPSHOT_TABLES[table]).parquet(self.path(table))
-        return self.spark.read.schema(LOAD_LOG).parquet(self.path("load_log"))
+        """Create the warehouse with every table empty, and the calendar, unless it exists; one row per table."""
+        state = self.store.state()
+        created = not state.load
+        if created:
+            state = state.next()
+            self._extend_calendar(state)
+            self.store.commit(state)
+        by_day = {"staged_orders", "order_quarantine", "staged_activity", "staged_research", "f_sales"}
+        rows = [(name, "ds" if name in by_day else None, created) for name in [*TABLES, "d_calendar", "load_log"]]
+        return self.spark.createDataFrame(rows, "table_name string, partitioned_by string, created boolean")
 
     # --- gates -----------------------------------------------------------------------------
 
-    def gate_rows(self, days=None) -> dict:
+    def gate_rows(self, days: Collection[dt.date] | None = None) -> dict:
         """The gate report, one row per business day, keyed by day.
 
-        With `days`, only those days' feed rows are counted (the report is then
-        limited to them), which keeps a load of a few new days from scanning all.
+        With `days`, only those days' feed rows are counted, which keeps a load of a few new days from scanning all.
         """
-        if self._gate_rows is None:
+        missing = None if days is None else set(days) - self._gate_rows.keys()
+        if not self._all_gates and (missing is None or missing):
             lf = self.landing
             orders, activity = lf.orders, lf.activity
-            if days is not None:
-                orders, activity = self._on_days(orders, days), self._on_days(activity, days)
+            if missing is not None:
+                orders, activity = (df.where(F.col("ds").isin(sorted(missing))) for df in (orders, activity))
             report = gates.daily_gate_report(lf.landed_files, orders, activity)
-            if days is not None:
-                report = self._on_days(report, days)
-            self._gate_rows = {r["ds"]: r for r in report.collect()}
+            if missing is not None:
+                report = report.where(F.col("ds").isin(sorted(missing)))
+            self._gate_rows |= {r["ds"]: r for r in report.collect()}
+            self._all_gates = missing is None
         return self._gate_rows
 
+    def accepted_days(self) -> list[dt.date]:
+        return sorted(d for d, r in self.gate_rows().items() if r["accepted"])
+
     def latest_accepted_day(self) -> dt.date | None:
-        accepted = [d for d, r in self.gate_rows().items() if r["accepted"]]
-        return max(accepted) if accepted else None
+        return max(self.accepted_days(), default=None)
 
-    def split_days(self, days) -> tuple[list[dt.date], dict]:
+    def split_days(self, days: Iterable[dt.date]) -> tuple[list[dt.date], dict]:
         """(accepted days, {rejected day: reason})."""
-        report = self.gate_rows()
+        days = sorted(set(days))
+        report = self.gate_rows(days)
         accepted, rejected = [], {}
-        for d in sorted(set(days)):
+        for d in days:
             row = report.get(d)
             if row is None:
                 rejected[d] = "no file of this day in the landing listing"
@@ -271,132 +220,125 @@ class Warehouse:
                 rejected[d] = skip_reason(row)
         return accepted, rejected
 
-    # --- the load --------------------------------------------------------------------------
+    # --- loads -----------------------------------------------------------------------------
 
-    def plan_replay(self, days: list[dt.date], state: LoadState) -> tuple[int | None, list[dt.date]]:
-        """(base version, days to load): `days` plus every loaded day at or after the first.
-
-        The base is the version of the batch that loaded the latest day before the
-        replay; if that batch also loaded a day inside the replay, the replay starts
-        at that batch's first day instead, until the base is clean.
-        """
-        start = min(days)
-        while True:
-            before = [d for d in state.day_batch if d < start]
-            if not before:
-                base = None
-                break
-            base = state.day_batch[max(before)]
-            base_days = state.batch_days[base]
-            if max(base_days) < start:
-                break
-            start = min(base_days)
-        replay = sorted(set(days) | {d for d in state.day_batch if d >= start})
-        return base, replay
-
-    def load(self, days, strict: bool = False, skip_loaded: bool = False) -> dict:
+    def load(self, days: Iterable[dt.date], strict: bool = False, skip_loaded: bool = False) -> dict:
         """Load the accepted ones of `days` as one batch; returns a summary.
 
         strict: raise DayRejected, writing nothing, when any day is rejected.
-        skip_loaded: leave days the log already lists as loaded alone (resume).
+        skip_loaded: leave days that are loaded alone (resume); others are replaced. A loaded day that
+        the gates now reject stays as it is.
         """
         accepted, rejected = self.split_days(days)
         if strict and rejected:
             raise DayRejected("; ".join(f"{d}: {why}" for d, why in sorted(rejected.items())))
-        self.define_tables()
-        state = self.load_state()
+        before = self.store.state()
         if skip_loaded:
-            accepted = [d for d in accepted if d not in state.day_batch]
-        batch = state.last_batch + 1
-        loaded: list[dt.date] = []
-        if accepted:
-            base, loaded = self.plan_replay(accepted, state)
-            self._write_batch(batch, base, loaded, state)
-        log_rows = [(batch, d, LOADED, None) for d in loaded]
-        log_rows += [(batch, d, SKIPPED, why) for d, why in sorted(rejected.items())]
-        if log_rows:
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            storage.append_rows(self.spark.createDataFrame(
-                [(b, d, s, r, now) for b, d, s, r in log_rows], LOAD_LOG), self.path("load_log"))
-        return {"batch_id": batch, "loaded": loaded, "skipped": rejected}
-
-    def _write_batch(self, batch: int, base: int | None, days: list[dt.date], state: LoadState) -> None:
-        lf = self.landing
-        days_df = self._days_frame(days)
-        history = [d for d in state.loaded_days if d < min(days)]
-
-        # Staging of the four feeds.
-        claimed_orders = None
-        claimed_activity = None
-        if history:
-            staged_keys = self._on_days(self.spark.read.schema(STAGED_ORDERS_STORED).parquet(
-                self.path("staged_orders")), history).select("uniq_id")
-            overflow_keys = (self._on_days(self.spark.read.schema(schemas.ORDER_QUARANTINE)
-                                           .parquet(self.path("order_quarantine")), history)
-                             .where(F.col("reason") == staging.AMOUNT_OVERFLOW).select("uniq_id"))
-            claimed_orders = staged_keys.unionByName(overflow_keys)
-            claimed_activity = self._on_days(self.spark.read.schema(schemas.STAGED_ACTIVITY).parquet(
-                self.path("staged_activity")), history).select("uniq_id")
-        # Staged lines and quarantine both read the classification; keep it for the two writes.
-        classified = staging.classify_order_lines(
-            lf.orders, days_df, lf.landed_files, claimed_orders).persist(StorageLevel.MEMORY_AND_DISK)
-        order_files = self.files_per_day(schemas.ORDER_FEED)
-        storage.replace_days(staging.staged_lines(classified), self.path("staged_orders"),
-                             files_per_day=order_files, spread_by=("uniq_id",))
-        storage.replace_days(staging.order_quarantine(classified), self.path("order_quarantine"))
-        classified.unpersist()
-        storage.replace_days(staging.stage_activity(lf.activity, days_df, claimed_activity),
-                             self.path("staged_activity"),
-                             files_per_day=self.files_per_day(schemas.ACTIVITY_FEED), spread_by=("uniq_id",))
-        storage.replace_days(staging.stage_research(lf.research, days_df), self.path("staged_research"),
-                             files_per_day=self.files_per_day(schemas.RESEARCH_FEED),
-                             spread_by=("category_id", "geo_id", "date_id"))
-        prices = staging.stage_prices(lf.prices, days_df)
-        if prices.limit(1).count() > 0:
-            storage.replace_table(prices, self.path("staged_prices"))
-
-        # Dimensions: a new version from the base version and the batch's staged lines.
-        lines = self.read_days("staged_orders", days)
-        quarantine = self.read_version("dimension_quarantine", base)
-        d_city, q_city = dimensions.city_dimension(
-            lines, self.read_version("d_city", base), quarantine.where(F.col("dimension") == "city"))
-        d_item, q_item = dimensions.item_dimension(
-            lines, self.read_version("d_item", base), quarantine.where(F.col("dimension") == "item"))
-        customers = self.read_version("d_customer", base)
-        added, q_customer = dimensions.customer_dimension_insert(
-            lines, customers, quarantine.where(F.col("dimension") == "customer"))
+            accepted = sorted(set(accepted) - set(self.loaded_days(before)))
+        state = before.next()
+        moved = self._change(before, state, accepted) if accepted else set()
+        self._log(state, {d: (LOADED, None) for d in accepted} | {d: (SKIPPED, why) for d, why in rejected.items()})
+        if accepted or rejected:
+            self.store.commit(state)
+        return {"batch_id": state.load, "loaded": accepted, "skipped": rejected, "moved": sorted(moved)}
+
+    def withdraw(self, days: Iterable[dt.date]) -> dict:
+        """Take loaded days out again, as if they had never been loaded; others of `days` change nothing."""
+        before = self.store.state()
+        days = sorted(set(days) & set(self.loaded_days(before)))
+        if not days:
+            return {"batch_id": before.load, "withdrawn": [], "moved": []}
+        state = before.next()
+        moved = self._change(before, state, days, withdrawn=True)
+        self._log(state, {d: (WITHDRAWN, None) for d in days})
+        self.store.commit(state)
+        return {"batch_id": state.load, "withdrawn": days, "moved": sorted(moved)}
+
+    @staticmethod
+    def _log(state: StoreState, outcomes: dict[dt.date, tuple[str, str | None]]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
+        state.log += [{"load": state.load, "ds": d.isoformat(), "status": s, "reason": why, "at": now}
+                      for d, (s, why) in sorted(outcomes.items())]
+
+    def _extend_calendar(self, state: StoreState) -> list[dt.date]:
+        """Let the calendar cover the listing's business days; gives the dates that it has gained."""
+        calendar = calendar_for_listing(self.landing.landed_files)
+        known = self.table("d_calendar", state) if "d_calendar" in state.tables else calendar.limit(0)
+        new = calendar.join(F.broadcast(known.select("date_id")), "date_id", "left_anti")
+        dates = [r["date_actual"] for r in new.select("date_actual").collect()]
+        if dates or "d_calendar" not in state.tables:
+            self.store.write_table(state, "d_calendar", known.unionByName(new).coalesce(1))
+        return dates
+
+    def _change(self, before: StoreState, state: StoreState, days: list[dt.date], withdrawn: bool = False) -> set[dt.date]:
+        """Write what follows from loading or withdrawing `days`; gives the other days whose order lines changed hands."""
+        lf, store = self.landing, self.store
+        others = set(self.loaded_days(before)) - set(days)
+        if withdrawn:
+            moved = self.orders.withdraw(state, days)
+            self.activity.withdraw(state, days)
+            for table in ("staged_research", "price_snapshots", "f_sales"):
+                state.drop(table, days)
+        else:
+            listed = self.spark.createDataFrame([(d,) for d in days], "ds date")
+            in_days = F.col("ds").isin(days)  # a literal list reaches the scans
+            found = staging.classify_order_lines(lf.orders.where(in_days), listed, lf.landed_files)
+            moved = self.orders.change(state, staging.with_outcomes(found), days, self.files_per_day(schemas.ORDER_FEED))
+            actions = staging.classify_actions(lf.activity.where(in_days))
+            self.activity.change(state, actions, days, self.files_per_day(schemas.ACTIVITY_FEED))
+            store.write_days(state, "staged_research", staging.stage_research(lf.research.where(in_days), listed), days,
+                             self.files_per_day(schemas.RESEARCH_FEED), ("category_id", "geo_id", "date_id"))
+            store.write_days(state, "price_snapshots", lf.prices.where(in_days).select("product_name", "price", "ds").distinct(), days)
+
+        gained = self._extend_calendar(state)
+        stale = {*moved, *([] if withdrawn else days), *self._days_with_lines_on(before, gained, others)}
+        if stale:
+            fact = facts.sales_fact(self.table("staged_orders", state, stale), self.table("d_calendar", state))
+            store.write_days(state, "f_sales", fact, stale, self.files_per_day(schemas.ORDER_FEED), ("id",))
+
+        # Days after all others only add to the dimensions, which can then go on from the last ones.
+        goes_on = not withdrawn and not set(days) & set(self.loaded_days(before)) and (not others or min(days) > max(others))
+        base = before if goes_on else StoreState()
+        self._write_dimensions(base, state, self.table("staged_orders", state, days if goes_on else None))
+        return moved
+
+    def _days_with_lines_on(self, before: StoreState, dates: list[dt.date], days: set[dt.date]) -> set[dt.date]:
+        """Those of `days` that have staged lines on some dates, as when lines are dated ahead of the calendar."""
+        if not dates or not days:
+            return set()
+        lines = self.table("staged_orders", before, days).where(F.col("date_time") >= F.lit(min(dates)).cast("timestamp_ntz"))
+        return {r["ds"] for r in lines.where(F.to_date("date_time").isin(dates)).select("ds").distinct().collect()}
+
+    def _write_dimensions(self, base: StoreState, state: StoreState, lines: DataFrame) -> None:
+        """Dimensions after `lines`, starting from those of `base`."""
+        quarantine, customers = self.table("dimension_quarantine", base), self.table("d_customer", base)
+
+        def kept_out(dimension: str) -> DataFrame:
+            return quarantine.where(F.col("dimension") == dimension)
+
+        d_city, q_city = dimensions.city_dimension(lines, self.table("d_city", base), kept_out("city"))
+        d_item, q_item = dimensions.item_dimension(lines, self.table("d_item", base), kept_out("item"))
+        added, q_customer = dimensions.customer_dimension_insert(lines, customers, kept_out("customer"))
         updated = dimensions.merge_customer_cities(customers, lines)
-        d_customer = updated.unionByName(added.select(*updated.columns))
-        new_quarantine = quarantine.unionByName(q_city).unionByName(q_item).unionByName(q_customer)
-        for table, df in (("d_city", d_city), ("d_item", d_item), ("d_customer", d_customer),
-                          ("dimension_quarantine", new_quarantine)):
-            schema = VERSIONED_TABLES[table]
-            storage.replace_table(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),
-                                  self.version_path(table, batch))
-
-        # The fact, after its dimensions.
-        calendar = self.spark.read.parquet(self.path("d_calendar"))
-        storage.replace_days(facts.sales_fact(lines, calendar), self.path("f_sales"),
-                             files_per_day=order_files, spread_by=("id",))
+        for name, df in (("d_city", d_city), ("d_item", d_item), ("d_customer", updated.unionByName(added.select(*updated.columns))),
+                         ("dimension_quarantine", quarantine.unionByName(q_city).unionByName(q_item).unionByName(q_customer))):
+            self.store.write_table(state, name, df.select(*[F.col(f.name).cast(f.dataType) for f in WHOLE_TABLES[name].fields]))
 
     # --- reports ---------------------------------------------------------------------------
 
     def row_counts(self) -> DataFrame:
-        """Rows of every written table in its committed state."""
-        names = list(DAY_TABLES) + list(SNAPSHOT_TABLES) + ["d_calendar"] + list(VERSIONED_TABLES)
-        parts = [self.current(n).select(F.lit(n).alias("table_name")) for n in names]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        counts = union.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        names_df = self.spark.createDataFrame([(n,) for n in names], "table_name string")
-        return names_df.join(counts, "table_name", "left").select(
-            "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+        """Rows of every table in its current state."""
+        state = self.store.state()
+        names = [*TABLES, "d_calendar"]
+        rows = [(n, self.table(n, state).count()) for n in names]
+        return self.spark.createDataFrame(rows, "table_name string, row_count long")
 
     def skipped_days(self) -> DataFrame:
-        """Days the log lists as skipped, with the reason, unless loaded later."""
-        rows = sorted(self.load_state().skipped.items())
-        return self.spark.createDataFrame(rows, "ds date, reason string")
+        """Days that the log lists as skipped, with the latest reason, unless they are loaded."""
+        state = self.store.state()
+        loaded = {d.isoformat() for d in self.loaded_days(state)}
+        reasons = {e["ds"]: e["reason"] for e in state.log if e["status"] == SKIPPED and e["ds"] not in loaded}
+        return self.spark.createDataFrame([(dt.date.fromisoformat(d), why) for d, why in sorted(reasons.items())], "ds date, reason string")
 
 
 def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
@@ -406,16 +348,14 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
 def backfill(wh: Warehouse, start: dt.date, end: dt.date, days_per_batch: int | None = 31) -> list[dict]:
     """Load every accepted day from start to end in date order, in batches of days.
 
-    Each batch commits on its own, so a stopped backfill resumes at the first
-    uncommitted batch when run again; committed days are never loaded twice.
+    Each batch takes effect on its own, so a stopped backfill resumes at the first
+    missing batch when run again; loaded days are never loaded twice.
     `days_per_batch=None` loads the whole range as one batch.
     """
     days = days_between(start, end)
+    wh.gate_rows(days)
     days_per_batch = days_per_batch or len(days)
-    summaries = []
-    for i in range(0, len(days), days_per_batch):
-        summaries.append(wh.load(days[i:i + days_per_batch], skip_loaded=True))
-    return summaries
+    return [wh.load(days[i:i + days_per_batch], skip_loaded=True) for i in range(0, len(days), days_per_batch)]
 
 
 def daily_refresh(wh: Warehouse, ds: dt.date) -> dict:

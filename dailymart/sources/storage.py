@@ -45,6 +45,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/dailymart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system and the Hadoop path of `path`, for listing and renaming where Spark has no call of its own."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at `path`, or None when the folder does not exist."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

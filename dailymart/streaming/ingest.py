@@ -69,13 +69,12 @@ def ingest(spark: SparkSession, landing_root: str, landing_folder: str, warehous
         complete = (gates.increment_completeness(seen).groupBy("ds")
                     .agg(F.count_if("present").alias("feeds")).where(F.col("feeds") == len(FEEDS)))
         house = Warehouse(spark, landing_root, warehouse_root, listing=seen)
-        loaded = set(house.load_state().loaded_days)
+        loaded = set(house.loaded_days())
         candidates = [r["ds"] for r in complete.select("ds").collect() if r["ds"] not in loaded]
         if candidates:
-            house.gate_rows(candidates)
             house.load(candidates, skip_loaded=True)
 
     run_available(landing_stream(spark, landing_folder, files_per_batch), sink, f"{folder}/checkpoint",
                   output_mode="append")
     house = Warehouse(spark, landing_root, warehouse_root)
-    return house.current("staged_orders").select(*STAGED_ORDERS.fieldNames())
+    return house.table("staged_orders").select(*STAGED_ORDERS.fieldNames())

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailymart.plans import warehouse as wh
-from dailymart.sources.storage import read_or_none
 
 TABLES = ("staged_orders", "order_quarantine", "staged_activity", "staged_research", "f_sales",
           "staged_prices", "d_city", "d_item", "d_customer", "dimension_quarantine")
@@ -25,7 +24,7 @@ def _house(spark):
 def _snapshot(house):
     out = {}
     for t in TABLES:
-        df = house.current(t)
+        df = house.table(t)
         out[t] = _rows(df.select(*sorted(df.columns)))
     return out
 
@@ -69,7 +68,7 @@ def test_days_out_of_order_equal_date_order(spark, last_days):
     # Ids of new keys may differ with the order; names, cities and all other tables may not.
     for t in TABLES:
         if t in ("d_city", "d_item", "d_customer", "f_sales"):
-            assert _rows(shuffled.current(t).drop("id")) == _rows(ordered.current(t).drop("id")), t
+            assert _rows(shuffled.table(t).drop("id")) == _rows(ordered.table(t).drop("id")), t
         else:
             assert got[t] == want[t], t
 
@@ -80,14 +79,14 @@ def test_rejected_day_writes_nothing(spark):
     assert rejected, "the sample has rejected days"
     with pytest.raises(wh.DayRejected):
         wh.daily_refresh(house, rejected[0])
-    assert read_or_none(spark, house.path("load_log")) is None
+    assert house.store.state().load == 0
 
 
 def test_backfill_resumes_without_loading_a_day_twice(spark, last_days):
     house = _house(spark)
     wh.backfill(house, last_days[0], last_days[2], days_per_batch=2)
     wh.backfill(house, last_days[0], last_days[-1], days_per_batch=2)
-    log = house.current("load_log").where(F.col("status") == wh.LOADED)
+    log = house.table("load_log").where(F.col("status") == wh.LOADED)
     counts = {r["ds"]: r["count"] for r in log.groupBy("ds").count().collect()}
     assert set(last_days) <= set(counts)
     assert all(n == 1 for n in counts.values())
@@ -101,11 +100,11 @@ def test_days_that_land_after_the_first_load_get_date_ids(spark, last_days):
     listing = house.landing.landed_files
     house.landing.use_table("landed_files", listing.where(F.col("ds") < last_days[-1]))
     house.load(last_days[-2:-1])
-    later = wh.Warehouse(spark, _root(), house.root)
+    later = wh.Warehouse(spark, _root(), house.store.root)
     wh.daily_refresh(later, last_days[-1])
-    new = later.current("f_sales").where(F.col("ds") == last_days[-1])
+    new = later.table("f_sales").where(F.col("ds") == last_days[-1])
     assert new.where("date_id IS NOT NULL").count() > 0
-    assert later.current("d_calendar").count() == len(later.gate_rows())
+    assert later.table("d_calendar").count() == len(later.gate_rows())
 
 
 def test_table_definitions_create_once(spark):
@@ -114,5 +113,5 @@ def test_table_definitions_create_once(spark):
     again = {r.table_name: r.created for r in house.define_tables().collect()}
     assert first["staged_orders"] and first["f_sales"] and first["d_calendar"]
     assert not any(again.values())
-    assert house.current("staged_orders").count() == 0
-    assert house.current("d_calendar").count() == len(house.gate_rows())
+    assert house.table("staged_orders").count() == 0
+    assert house.table("d_calendar").count() == len(house.gate_rows())
