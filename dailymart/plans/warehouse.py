@@ -13,7 +13,8 @@ a backfill and a full rebuild are all calls of it, and `withdraw(days)` undoes i
    lines on dates that the calendar has gained.
 4. City, item and customer dimensions follow from the prior dimensions and the staged
    lines. Days after all loaded ones extend the last dimensions; any other change
-   derives them from all staged lines, so the order of loads never matters.
+   derives them from all staged lines, so the order of loads never matters. The periods that
+   customers spent in each city are spliced anew for those with lines in changed days.
 5. The load's manifest makes all of it readable in one step (`day_store`). A stopped load is
    resumed by loading the same days again.
 
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from dailymart import schemas
 from dailymart.functions.columns import fits_decimal
-from dailymart.operators import dimensions, facts, gates, staging
+from dailymart.operators import customers, dimensions, facts, gates, staging
 from dailymart.operators.calendar import calendar_for_listing
 from dailymart.plans.keyed_lines import OUTCOME, KeyedLines
 from dailymart.sources.day_store import DayStore, StoreState
@@ -65,6 +66,13 @@ WHOLE_TABLES = {
     "d_customer": T.StructType([*schemas.D_CUSTOMER.fields, *FIRST_LINE, T.StructField("city_at", T.TimestampNTZType(), True)]),
     "dimension_quarantine": T.StructType([*schemas.DIMENSION_QUARANTINE.fields, *FIRST_LINE]),
 }
+# Each customer's last city on each day, for the lines of one business day; and the periods that follow.
+CITY_DAYS = T.StructType([
+    T.StructField("ds", T.DateType(), False), T.StructField("customer_id", T.LongType(), False), T.StructField("day", T.DateType(), False),
+    T.StructField("last", T.StructType([T.StructField("date_time", T.TimestampNTZType()), T.StructField("city_id", T.LongType())]))])
+CITY_PERIODS = T.StructType([
+    T.StructField("customer_id", T.LongType(), False), T.StructField("valid_from", T.DateType(), False),
+    T.StructField("city_id", T.LongType(), False), T.StructField("valid_to", T.DateType(), True)])
 TABLES = {
     "staged_orders": STAGED_ORDERS_STORED,
     "order_quarantine": schemas.ORDER_QUARANTINE,
@@ -74,6 +82,7 @@ TABLES = {
     "staged_prices": schemas.STAGED_PRICES,
     **WHOLE_TABLES,
 }
+CITY_HISTORY = "d_customer_history"
 
 
 class DayRejected(gates.GateFailed):
@@ -165,6 +174,8 @@ class Warehouse:
             return self.spark.createDataFrame(rows, LOAD_LOG)
         if name in WHOLE_TABLES:
             return self.store.read_table(state, name, WHOLE_TABLES[name]) if name in state.tables else self.prior(name)
+        if name == CITY_HISTORY:
+            return self.store.read_table(state, name, CITY_PERIODS)
         return self.store.read_days(state, name, TABLES[name], days)
 
     def define_tables(self) -> DataFrame:
@@ -176,7 +187,7 @@ class Warehouse:
             self._extend_calendar(state)
             self.store.commit(state)
         by_day = {"staged_orders", "order_quarantine", "staged_activity", "staged_research", "f_sales"}
-        rows = [(name, "ds" if name in by_day else None, created) for name in [*TABLES, "d_calendar", "load_log"]]
+        rows = [(name, "ds" if name in by_day else None, created) for name in [*TABLES, CITY_HISTORY, "d_calendar", "load_log"]]
         return self.spark.createDataFrame(rows, "table_name string, partitioned_by string, created boolean")
 
     # --- gates -----------------------------------------------------------------------------
@@ -277,7 +288,7 @@ class Warehouse:
         if withdrawn:
             moved = self.orders.withdraw(state, days)
             self.activity.withdraw(state, days)
-            for table in ("staged_research", "price_snapshots", "f_sales"):
+            for table in ("staged_research", "price_snapshots", "f_sales", "customer_cities"):
                 state.drop(table, days)
         else:
             listed = self.spark.createDataFrame([(d,) for d in days], "ds date")
@@ -296,12 +307,26 @@ class Warehouse:
             fact = facts.sales_fact(self.table("staged_orders", state, stale), self.table("d_calendar", state))
             store.write_days(state, "f_sales", fact, stale, self.files_per_day(schemas.ORDER_FEED), ("id",))
 
+        self._splice_cities(before, state, {*moved, *days}, moved if withdrawn else {*moved, *days})
+
         # Days after all others only add to the dimensions, which can then go on from the last ones.
         goes_on = not withdrawn and not set(days) & set(self.loaded_days(before)) and (not others or min(days) > max(others))
         base = before if goes_on else StoreState()
         self._write_dimensions(base, state, self.table("staged_orders", state, days if goes_on else None))
         return moved
 
+    def _splice_cities(self, before: StoreState, state: StoreState, touched: set[dt.date], written: set[dt.date]) -> None:
+        """Write the city periods of customers with lines in the `touched` days anew; all others keep theirs."""
+        if written:
+            cities = customers.cities_by_day(self.table("staged_orders", state, written), "ds")
+            self.store.write_days(state, "customer_cities", cities.select(*CITY_DAYS.fieldNames()), written)
+        cities, history = self.store.read_days(state, "customer_cities", CITY_DAYS), self.table(CITY_HISTORY, before)
+        if CITY_HISTORY in before.tables:
+            theirs = [self.store.read_days(s, "customer_cities", CITY_DAYS, touched).select("customer_id") for s in (before, state)]
+            changed = theirs[0].union(theirs[1]).distinct()
+            cities, history = cities.join(changed, "customer_id", "left_semi"), history.join(changed, "customer_id", "left_anti")
+        self.store.write_table(state, CITY_HISTORY, history.unionByName(customers.city_periods(cities)))
+
     def _days_with_lines_on(self, before: StoreState, dates: list[dt.date], days: set[dt.date]) -> set[dt.date]:
         """Those of `days` that have staged lines on some dates, as when lines are dated ahead of the calendar."""
         if not dates or not days:
@@ -311,15 +336,15 @@ class Warehouse:
 
     def _write_dimensions(self, base: StoreState, state: StoreState, lines: DataFrame) -> None:
         """Dimensions after `lines`, starting from those of `base`."""
-        quarantine, customers = self.table("dimension_quarantine", base), self.table("d_customer", base)
+        quarantine, known = self.table("dimension_quarantine", base), self.table("d_customer", base)
 
         def kept_out(dimension: str) -> DataFrame:
             return quarantine.where(F.col("dimension") == dimension)
 
         d_city, q_city = dimensions.city_dimension(lines, self.table("d_city", base), kept_out("city"))
         d_item, q_item = dimensions.item_dimension(lines, self.table("d_item", base), kept_out("item"))
-        added, q_customer = dimensions.customer_dimension_insert(lines, customers, kept_out("customer"))
-        updated = dimensions.merge_customer_cities(customers, lines)
+        added, q_customer = dimensions.customer_dimension_insert(lines, known, kept_out("customer"))
+        updated = dimensions.merge_customer_cities(known, lines)
         for name, df in (("d_city", d_city), ("d_item", d_item), ("d_customer", updated.unionByName(added.select(*updated.columns))),
                          ("dimension_quarantine", quarantine.unionByName(q_city).unionByName(q_item).unionByName(q_customer))):
             self.store.write_table(state, name, df.select(*[F.col(f.name).cast(f.dataType) for f in WHOLE_TABLES[name].fields]))
@@ -327,7 +352,7 @@ class Warehouse:
     # --- reports ---------------------------------------------------------------------------
 
     def row_counts(self) -> DataFrame:
-        """Rows of every table in its current state."""
+        """Rows of every staging, mart and quarantine table in its current state."""
         state = self.store.state()
         names = [*TABLES, "d_calendar"]
         rows = [(n, self.table(n, state).count()) for n in names]
