@@ -44,7 +44,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
     `base_failed` marks texts under 20 words or with over 30 % of words in repeated windows.
     """
-    docs = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text", "lang"), lang="lang")
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        base_failed.alias("base_failed"),

@@ -48,6 +48,22 @@ SENTENCES = {
                    "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
                    "any later version",
     "gpl-3-work": "This work is licensed under the GNU General Public License, version 3",
+    "gpl-2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+                  "published by the Free Software Foundation",
+    "gpl-2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl-3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl-3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "lgpl-2.1-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl-3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl-free": "This library is free software",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                  "published by the Free Software Foundation",
+    "lgpl-2.1-version": "either version 2.1 of the License, or (at your option) any later version",
+    "apache-2-title": "Apache License Version 2.0, January 2004",
+    "mpl-2-title": "Mozilla Public License Version 2.0",
+    "epl-2-title": "Eclipse Public License - v 2.0",
+    "bsl-1-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "cc0-title": "CC0 1.0 Universal",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-4": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-4-short": "Licensed under CC BY 4.0",
@@ -71,6 +87,18 @@ RULES = (
     ("GPL-2.0-or-later", ("gpl-free", "gpl-terms", "gpl-2-version")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-3-later")),
     ("GPL-3.0", ("gpl-3-work",)),
+    ("GPL-2.0-only", ("gpl-free", "gpl-2-only")),
+    ("GPL-2.0", ("gpl-2-title",)),
+    ("GPL-3.0", ("gpl-3-title",)),
+    ("AGPL-3.0", ("agpl-3-title",)),
+    ("LGPL-2.1", ("lgpl-2.1-title",)),
+    ("LGPL-3.0", ("lgpl-3-title",)),
+    ("LGPL-2.1-or-later", ("lgpl-free", "lgpl-terms", "lgpl-2.1-version")),
+    ("Apache-2.0", ("apache-2-title",)),
+    ("MPL-2.0", ("mpl-2-title",)),
+    ("EPL-2.0", ("epl-2-title",)),
+    ("BSL-1.0", ("bsl-1-title",)),
+    ("CC0-1.0", ("cc0-title",)),
     ("MPL-2.0", ("mpl-2",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("CC-BY-4.0", ("cc-by-4-short",)),
@@ -80,8 +108,14 @@ RULES = (
     ("LicenseRef-all-rights-reserved", ("reserved",)),
 )
 
+#: Sentences with a slot for a name, which may itself hold a full stop, and the wording that is known.
+SLOTS = (
+    (r"(?is)neither\s+the\s+names?\s+of\s+.{1,200}?\s+nor\s+the\s+names\s+of\s+(?:its|their|the)\s+contributors",
+     "Neither the name of the copyright holder nor the names of its contributors"),
+)
+
 #: Every known sentence has one of these; texts without any are not cut into sentences.
-SIGNS = ("licen", "permi", "redistribut", "copyright", "software", "rights reserved")
+SIGNS = ("licen", "permi", "redistribut", "copyright", "software", "rights reserved", "cc0")
 
 #: The full stop in "v. 2.0" ends no sentence.
 SENTENCE_END = r"[.!?;:]+(?=\s|$)(?!(?<=\b[vV]\.)\s+\d)"
@@ -99,8 +133,7 @@ def normalised(sentence: Column) -> Column:
 def _known(sentences: Column) -> Column:
     """The identifiers of the known sentences, in their order."""
     table = F.create_map(*[x for name, text in SENTENCES.items() for x in (normalised(F.lit(text)), F.lit(name))])
-    short = F.filter(sentences, lambda s: F.length(s) < 1000)
-    return F.array_compact(F.transform(short, lambda s: F.try_element_at(table, normalised(s))))
+    return F.array_compact(F.transform(sentences, lambda s: F.try_element_at(table, normalised(s))))
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -108,8 +141,8 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Sentences end at a full stop, another end mark or a line break, and are also tried with
     line breaks as spaces, since licence texts are often wrapped; then they end at blank lines and
-    below copyright lines. When a longer rule of a family
-    holds, the shorter ones that it contains are reported too. NULL and empty texts have none;
+    below copyright lines. Sentences that state one licence do not also
+    count for another whose rule is a part of the first one's. NULL and empty texts have none;
     existing columns of these names are replaced.
     """
     own = [c for c in docs.columns if c not in ("license_sentences", "licenses")]
@@ -117,13 +150,25 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     marked = F.lit(False)
     for sign in SIGNS:
         marked = marked | F.contains(body, F.lit(sign))
-    by_line = _known(F.split(F.col(text), SENTENCE_END + r"|\n"))
-    wrapped = _known(F.split(F.regexp_replace(F.col(text), COPYRIGHT_LINE, "$0\n\n"), SENTENCE_END + "|" + BLANK_LINE))
+    filled = F.col(text)
+    for pattern, known in SLOTS:
+        filled = F.regexp_replace(filled, pattern, known)
+    by_line = _known(F.split(filled, SENTENCE_END + r"|\n"))
+    wrapped = _known(F.split(F.regexp_replace(filled, COPYRIGHT_LINE, "$0\n\n"), SENTENCE_END + "|" + BLANK_LINE))
     none = F.array().cast("array<string>")
     found = docs.select(*own, F.when(marked, F.array(by_line, wrapped)).otherwise(F.array(none, none)).alias("_found"))
     found = found.withColumn("_told", F.concat(
         F.lit("|"), F.array_join(F.get("_found", F.lit(0)), "|"), F.lit("||"),
         F.array_join(F.get("_found", F.lit(1)), "|"), F.lit("|")))
-    rules = [F.when(F.contains("_told", F.lit(f"|{'|'.join(names)}|")), F.lit(license)) for license, names in RULES]
+    told = [f"|{'|'.join(names)}|" for _, names in RULES]
+
+    def holds(rule: str) -> Column:
+        left = F.col("_told")
+        for longer in told:
+            if rule in longer and rule != longer:
+                left = F.replace(left, F.lit(longer), F.lit("||"))
+        return F.contains(left, F.lit(rule))
+
+    rules = [F.when(holds(rule), F.lit(license)) for (license, _), rule in zip(RULES, told, strict=True)]
     return found.select(*own, F.array_distinct(F.flatten("_found")).alias("license_sentences"),
                         F.array_distinct(F.array_compact(F.array(*rules))).alias("licenses"))

@@ -36,20 +36,25 @@ NOISE_NAMES = re.compile(
     r"(ads?|nav|respond|reply|replies|toolbar|login|signup)$|(advert|adsense|banner|breadcrumb|comment|consent|cookie|copyright|disqus|"
     r"footer|masthead|menu|modal|navbar|navig|newsletter|notice|paginat|popup|promo|recommend|related|share|sharing|sidebar|"
     r"social|sponsor|subscri|widget)")
+#: Names that an article's own division may have as well; one that holds most of a page's text is no furniture.
+MAYBE_NOISE = re.compile(r"(banner|copyright|masthead|menu|notice|popup|promo|recommend|related|share|sharing|social|widget)")
+HIDDEN = re.compile(r"(?<![^\s\"'])hidden(?=[\s=/]|$)", re.I)
+VALUES = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)")
 DEEPEST = 60
 PAGES_FOR_TEMPLATE = 5
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?:svg|math|iframe|template|object|canvas|video|audio)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|title|noscript|template|iframe|svg|math|textarea|select|object|canvas|video|audio)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S | re.I)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 @lru_cache(maxsize=10_000)
-def label(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's kind for alignment, and whether it is page furniture."""
-    names, noise = [], tag in NOISE_TAGS or " hidden" in attributes.lower()
+def label(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's kind for alignment, whether it is page furniture, and whether only a name says so that articles may have."""
+    names = ["hidden"] if HIDDEN.search(VALUES.sub("= ", attributes)) else []
+    noise, maybe = tag in NOISE_TAGS or bool(names), False
     for kind, *values in NAMES.findall(attributes):
         for name in "".join(values).lower().split():
             if kind.lower() == "role":
@@ -57,10 +62,13 @@ def label(tag: str, attributes: str) -> tuple[str, bool]:
                 continue
             words = [w for w in re.split(r"[^a-z]+", name) if w]
             if words and words[0] not in ("has", "with", "no", "is"):
-                noise |= any(NOISE_NAMES.match(w) for w in (words[0], words[-1]))
+                told = [w for w in (words[0], words[-1]) if NOISE_NAMES.match(w)]
+                maybe |= bool(told)
+                noise |= not all(MAYBE_NOISE.match(w) for w in told)
             if not re.search(r"\d", name):
                 names.append(name)
-    return " ".join([tag, *sorted(names)]), noise and tag not in ("html", "body", "main", "article")
+    never = tag in ("html", "body", "main", "article")
+    return " ".join([tag, *sorted(names)]), (noise or maybe) and not never, maybe and not noise and not never
 
 
 class Element:
@@ -76,6 +84,7 @@ def parse(html: str) -> Element:
     """The block elements of a page. Inline markup, comments, scripts and the like leave no trace."""
     root = Element("page")
     stack, text, at = [("page", root)], [], 0
+    doubtful: list[Element] = []
 
     def end_text() -> None:
         words = " ".join(unescape("".join(text)).split())
@@ -100,10 +109,12 @@ def parse(html: str) -> Element:
             continue
         while stack[-1][0] == "p" or stack[-1][0] in ENDED_BY.get(tag, "").split():
             stack.pop()
-        kind, noise = label(tag, found[4] or "")
+        kind, noise, maybe = label(tag, found[4] or "")
         if tag == "header" and not any(t in ("article", "main") for t, _ in stack):
             noise = True
         element = Element(kind, noise)
+        if maybe:
+            doubtful.append(element)
         stack[-1][1].parts.append(element)
         # Deeper elements are attached to one at the greatest depth.
         stack.append((tag, element if len(stack) < DEEPEST else stack[-1][1]))
@@ -111,9 +122,17 @@ def parse(html: str) -> Element:
             stack[-1][1].parts.pop()
     text.append(html[at:])
     end_text()
+    if doubtful:
+        most = _text_size(root) / 2
+        for element in doubtful:
+            element.noise = _text_size(element) <= most
     return root
 
 
+def _text_size(element: Element) -> int:
+    return sum(len(p) if isinstance(p, str) else _text_size(p) for p in element.parts)
+
+
 # A wrapper's parts are lists: [kind, optional, repeated, parts] for an element, and
 # ["", optional, fixed text or None, mean length] for a text. The fixed texts of a repeated group stand in lines.
 

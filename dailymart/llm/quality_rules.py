@@ -16,13 +16,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, German, French and Spanish; counted as written here and capitalised.
-STOP_WORDS = (
-    "the", "be", "to", "of", "and", "that", "have", "with", "in", "is", "it", "for", "was", "on", "a",
-    "der", "die", "das", "und", "ist", "von", "zu", "den", "mit", "nicht", "des", "ein", "eine", "im",
-    "le", "la", "les", "de", "et", "est", "un", "une", "du", "pour", "dans", "que", "qui", "au", "par",
-    "el", "los", "las", "y", "en", "se", "del", "por", "con", "para", "su", "al", "no",
-)
+#: Frequent function words by language; counted as written here and capitalised.
+STOP_WORDS = {
+    "en": "the be to of and that have with in is it for was on a".split(),
+    "de": "der die das und ist von zu den mit nicht des ein eine im".split(),
+    "fr": "le la les de et est un une du pour dans que qui au par".split(),
+    "es": "el los las y en se del por con para su al no".split(),
+}
 
 
 @dataclass(frozen=True)
@@ -100,12 +100,15 @@ def _ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+def measure(docs: DataFrame, text: str = "text", lang: str | None = None) -> DataFrame:
     """Add the counts and ratios that rules bound; existing columns of these names are replaced.
 
     Words are runs of characters other than ASCII white space; a NULL text has none. A ratio
-    of a text without words (or lines) is 0.
+    of a text without words (or lines) is 0. `stop_word_ratio` is NULL where the column `lang` names a language
+    whose stop words are not known.
     """
+    stop_words = [w for own in STOP_WORDS.values() for w in own]
+    known = F.coalesce(F.col(lang).isin(*STOP_WORDS), F.lit(True)) if lang else F.lit(True)
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(WORD))
     own = docs.withColumn("_words", split_words(body))
@@ -116,13 +119,13 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "_lines": _let(lines, lambda x: F.struct(
             F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))),
         "n_repeat_words": _repeated_words(F.col("_words")).cast("long"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS, *[w.title() for w in STOP_WORDS]))).cast("long"),
+        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*stop_words, *[s.title() for s in stop_words]))).cast("long"),
     })
     return own.withColumns({
         "n_dup_lines": F.col("_lines.dup").cast("long"),
         "mean_word_chars": _ratio(F.col("word_chars"), F.col("n_words")),
         "symbols_per_word": _ratio(F.col("n_symbols"), F.col("n_words")),
-        "stop_word_ratio": _ratio(F.col("n_stop_words"), F.col("n_words")),
+        "stop_word_ratio": F.when(known, _ratio(F.col("n_stop_words"), F.col("n_words"))),
         "dup_line_ratio": _ratio(F.col("_lines.dup"), F.col("_lines.n")),
         "repeat_word_ratio": _ratio(F.col("n_repeat_words"), F.col("n_words")),
     }).drop("_words", "_lines")
@@ -142,6 +145,6 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """Measure every text and add `broken_rules`, the names of the rules it breaks."""
-    return measure(docs, text).withColumn("broken_rules", compile_rules(rules))
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", lang: str | None = None) -> DataFrame:
+    """Measure every text and add `broken_rules`, the names of the rules it breaks; a measure that is NULL breaks none."""
+    return measure(docs, text, lang).withColumn("broken_rules", compile_rules(rules))

@@ -54,13 +54,15 @@ def words_of(text: str | None) -> set[str]:
 
 def swapped(words: set[str], terms: tuple[tuple[str, ...], ...]) -> Iterator[set[str]]:
     """The words of a text with each identity term swapped for each other one of its kind."""
-    clean = {MARKS.sub("", w): w for w in words}
+    forms: dict[str, set[str]] = {}  # a term may stand with and without a comma
+    for word in words:
+        forms.setdefault(MARKS.sub("", word), set()).add(word)
     for kind in terms:
         for term in kind:
-            if term in clean:
+            if term in forms:
                 for other in kind:
                     if other != term:
-                        yield (words - {clean[term]}) | {other}
+                        yield (words - forms[term]) | {other}
 
 
 class ToxicityModel:

@@ -423,3 +423,37 @@ def test_empty_tables_give_empty_tables(spark):
     assert quality_rules.judge(docs).count() == 0
     assert mixing.mix(docs, weights, mixing.word_count(F.col("text")), ["doc_id"]).count() == 0
     assert page_text.main_text(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
+# Cases that were once missed
+
+
+def test_names_and_other_versions_in_licences(spark):
+    texts = [NOTICES["BSD-3-Clause"].replace("the copyright holder", "Example Inc."),
+             NOTICES["BSD-3-Clause"].split("3. Neither")[0],
+             "This program is free software; you can redistribute it and/or modify it under the terms\nof the GNU General Public License "
+             "version 2 as published by the Free Software Foundation.",
+             "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", "CC0 1.0 Universal\n\nStatement of Purpose"]
+    got = by_id(licenses.scan(frame(spark, texts)))
+    assert [got[i]["licenses"] for i in range(len(texts))] == [["BSD-3-Clause"], ["BSD-2-Clause"], ["GPL-2.0-only"], ["LGPL-3.0"], ["CC0-1.0"]]
+
+
+def test_stop_words_count_only_for_known_languages(spark):
+    text = " ".join(words(60, 80))
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, None), (4, f"the {text} of and", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = by_id(quality_rules.judge(docs, lang="lang"))
+    assert [got[i]["broken_rules"] for i in (1, 2, 3, 4)] == [[], ["stop_words"], ["stop_words"], []]
+
+
+def test_all_forms_of_a_group_are_swapped():
+    kind = (("women", "men"),)
+    assert list(toxicity.swapped({"women,", "women", "here"}, kind)) == [{"men", "here"}]
+
+
+@pytest.mark.parametrize("start", ['<div style="overflow: hidden">', '<div class="text hidden-print">', '<div class="related-work">', "<svg/><div>"])
+def test_articles_in_divisions_of_doubtful_names_stay(spark, start):
+    pages = [(i, f"https://a.example/{i}", f"<body><nav>Home</nav>{start}<p>{' '.join(words(70 + i, 50))}</p></div><div class='share'>Share this</div>"
+              f"<div hidden>{' '.join(words(99, 9))}</div></body>") for i in range(6)]
+    got = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["main_text"] for r in got} == {i: " ".join(words(70 + i, 50)) for i in range(6)}
