@@ -1,12 +1,10 @@
 """Retention maintained day by day from a stored per-week customer state.
 
-The state holds, per (week, customer, item), the line count, the refund count and
-the signed amount: the first step of the retention report, whose values simply
-add up across days. Folding a day aggregates only that day's staged lines, reads
-the stored values of just the keys it touches (the state is partitioned by week,
-so only the touched weeks are read), and writes their new totals as a new fold.
-A fold log records which days are in the state, so folding a day again changes
-nothing. The published retention is the second step over the current state.
+The state holds, per week, customer and item, the line count, the refund count and the signed
+amount: the first step of the retention report, whose values simply add up across days. Folding a day
+reads only that day's staged lines and the weeks that they fall into, and writes those weeks anew. The fold takes
+effect in one step with the note that the day is in the state (`day_store`), so a fold that stops leaves
+nothing behind and folding a day again changes nothing. The published retention is the second step over the state.
 """
 
 from __future__ import annotations
@@ -18,12 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailymart.operators import retention
-from dailymart.sources import storage
-from dailymart.streaming.changelog import ChangeLog
-from dailymart.streaming.reports import STEP1, step1_columns
+from dailymart.sources.day_store import DayStore
+from dailymart.streaming.reports import STEP1
 
 STEP1_KEYS = ["period_id", "customer_id", "item_id"]
-FOLDS = T.StructType([T.StructField("fold_id", T.LongType()), T.StructField("ds", T.DateType())])
+TABLE = "customer_weeks"
+FOLDED = "folded"
+# The store deals rows by `ds`, here the Monday of a week.
+STATE = T.StructType([*STEP1.fields, T.StructField("ds", T.DateType())])
+
+
+def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _summed(df: DataFrame, *more: str) -> DataFrame:
+    """One row per key, and per value of the columns `more`."""
+    return df.groupBy(*more, *STEP1_KEYS).agg(*[F.sum(c).alias(c) for c in ("order_count", "refunded_orders", "payment_amount")])
 
 
 class RetentionState:
@@ -31,42 +40,30 @@ class RetentionState:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.state = ChangeLog(spark, f"{self.root}/state", STEP1_KEYS, STEP1, partition_by=["period_id"])
-
-    def folds(self) -> DataFrame:
-        df = storage.read_or_none(self.spark, f"{self.root}/folds", FOLDS)
-        return df if df is not None else self.spark.createDataFrame([], FOLDS)
+        self.store = DayStore(spark, root)
 
-    def folded_days(self) -> set:
-        return {r["ds"] for r in self.folds().select("ds").distinct().collect()}
+    def folded_days(self) -> set[dt.date]:
+        return {dt.date.fromisoformat(e["ds"]) for e in self.store.state().log}
 
-    def fold(self, lines: DataFrame, days: list[dt.date]) -> bool:
+    def fold(self, lines: DataFrame, days: list[dt.date], files_per_week: int = 1) -> bool:
         """Fold the staged `lines` of `days` into the state; False when all were folded before."""
-        done = self.folded_days()
-        new_days = sorted(set(days) - done)
-        if not new_days:
+        new = sorted(set(days) - self.folded_days())
+        if not new:
             return False
-        wanted = F.broadcast(self.spark.createDataFrame([(d,) for d in new_days], "ds date"))
-        partial = step1_columns(retention.customer_period_orders(lines.join(wanted, "ds", "left_semi")))
-        partial = partial.checkpoint(eager=True)
-        weeks = [r["period_id"] for r in partial.select("period_id").distinct().collect()]
-        last = self.folds().agg(F.max("fold_id")).first()[0]
-        fold_id = (last or 0) + 1
-        if weeks:
-            stored = self.state.current(self.state.changes().where(F.col("period_id").isin(weeks)))
-            stored = step1_columns(stored.join(partial.select(*STEP1_KEYS), STEP1_KEYS, "left_semi"))
-            merged = stored.unionByName(partial).groupBy(*STEP1_KEYS).agg(
-                F.sum("order_count").alias("order_count"), F.sum("refunded_orders").alias("refunded_orders"),
-                F.sum("payment_amount").alias("payment_amount"))
-            self.state.write_batch(step1_columns(merged), fold_id)
-        storage.append_rows(self.spark.createDataFrame([(fold_id, d) for d in new_days], FOLDS),
-                            f"{self.root}/folds")
+        before = self.store.state()
+        state = before.next()
+        week = F.date_trunc("week", "date_time").cast("date")
+        lines = lines.where(F.col("ds").isin(new))
+        weeks = [r["week"] for r in lines.select(week.alias("week")).distinct().collect()]
+        added = retention.customer_period_orders(lines, {"ds": week, **retention.weekly_period()})
+        both = self.store.read_days(before, TABLE, STATE, weeks).unionByName(_typed(added, STATE))
+        merged = _typed(_summed(both, "ds"), STATE)
+        self.store.write_days(state, TABLE, merged, weeks, files_per_week, ("customer_id", "item_id"))
+        state.log += [{"ds": d.isoformat(), "status": FOLDED} for d in new]
+        self.store.commit(state)
         return True
 
-    def customer_week_orders(self) -> DataFrame:
-        current = self.state.current()
-        return current.withColumn("client_type", retention.customer_type("order_count"))
-
     def published(self) -> DataFrame:
-        return retention.retention_from_customer_orders(self.state.current(), ["period_id"], "weekly")
+        """Retention over the state; weeks of equal number count together, whatever their year."""
+        weeks = _typed(_summed(self.store.read_days(self.store.state(), TABLE, STATE)), STEP1)
+        return retention.retention_from_customer_orders(weeks, ["period_id"], "weekly")

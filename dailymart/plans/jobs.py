@@ -400,17 +400,17 @@ def headerless_price_scan(spark: SparkSession, root: str, folder: str | None = N
 
 
 def incremental_retention(spark: SparkSession, root: str, state_root: str | None = None,
-                          days_per_fold: int = 31) -> DataFrame:
+                          days_per_fold: int = 1) -> DataFrame:
     """Stage once, fold the accepted days in date order into the per-week state; the retention.
 
-    Each fold reads only its days' staged partitions; `days_per_fold` days share one fold.
+    Each fold reads only its days' staged partitions, and takes effect before the next.
     """
     folder = state_root or storage.fresh_folder(spark, "incremental-retention")
-    ctx = LandingContext(spark, root)
-    storage.replace_days(ctx.staged_lines, f"{folder}/staged_orders")
+    house = wh.Warehouse(spark, root, f"{folder}/warehouse")
+    days, files = house.accepted_days(), house.files_per_day(schemas.ORDER_FEED)
+    storage.replace_days(LandingContext(spark, root).staged_lines, f"{folder}/staged_orders", files_per_day=files, spread_by=("uniq_id",))
     staged = spark.read.parquet(f"{folder}/staged_orders")
     state = RetentionState(spark, f"{folder}/retention")
-    days = sorted(r["ds"] for r in ctx.accepted_days.collect())
     for i in range(0, len(days), days_per_fold):
-        state.fold(staged, days[i:i + days_per_fold])
+        state.fold(staged, days[i:i + days_per_fold], files)
     return state.published()
