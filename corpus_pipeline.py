@@ -30,9 +30,13 @@ PASSAGE_BYTES = 200
 LEAK_WORDS = 6
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """The id and text of each document beside its whole row, so that no column of its own is replaced."""
-    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+#: Where a packed document has its text.
+TEXT = "_row.text"
+
+
+def _packed(docs: DataFrame, *more: str) -> DataFrame:
+    """Each document's row as one column beside its id, so that no column of its own is replaced."""
+    return docs.select("doc_id", *more, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,21 +45,21 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
         raise ValueError("no document has a language label to learn from, so all would go")
     found = languages.identify(F.col("text"), model)
     clear = (found["lang"] != languages.UNKNOWN) & (found["score"] >= MIN_LANGUAGE_SCORE)
-    return _packed(docs).withColumn("clear", clear).where("clear").select("_row.*")
+    return docs.where(clear)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    classes = near_duplicates.classify(_packed(docs))
+    classes = near_duplicates.classify(_packed(docs), TEXT)
     first = classes.groupBy(F.col("class_key").alias("_class")).agg(F.min("doc_id").alias("_first"))
     kept = classes.join(first, (F.col("class_key") == F.col("_class")) & F.col("doc_id").eqNullSafe(F.col("_first")))
     return kept.dropDuplicates(["class_key"]).select("_row.*")  # a doc_id may stand in several rows
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    found = repeated_passages.remove_repeats(_packed(docs), length=PASSAGE_BYTES)
+    found = repeated_passages.remove_repeats(_packed(docs), TEXT, PASSAGE_BYTES)
     cut = F.col("n_removed") > 0
     # A passage may begin or end within a character, of which the rest is cut off as well.
-    found = found.withColumn("text", F.when(cut, repeated_passages.whole_characters(F.col("kept"))).otherwise(F.col("text")))
+    found = found.withColumn("text", F.when(cut, repeated_passages.whole_characters(F.col("kept"))).otherwise(F.col(TEXT)))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -64,7 +68,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    found = benchmark_leaks.find_leaks(_packed(docs), read_table(spark, folder, "benchmark"))
+    found = benchmark_leaks.find_leaks(_packed(docs, "text"), read_table(spark, folder, "benchmark"))
     return found.where(~F.exists("leaks", lambda leak: leak["n_words"] >= LEAK_WORDS)).select("_row.*")
 
 
