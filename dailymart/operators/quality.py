@@ -49,27 +49,23 @@ def null_violations(staged: DataFrame, fact: DataFrame) -> DataFrame:
         .unionByName(null_counts(fact, "f_sales", ["date_id", "item_id", "customer_id", "city_id"]))
 
 
-def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str, relation: str) -> DataFrame:
-    """Non-NULL child values with no parent row, with the number of child rows."""
-    counts = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("child_rows"))
-    parents = parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull())
-    return counts.join(parents, key, "left_anti").select(
-        F.lit(relation).alias("relation"), F.col(key).cast("bigint").alias("key_id"), "child_rows")
-
-
 def orphan_keys(fact: DataFrame, d_city: DataFrame, d_item: DataFrame, d_customer: DataFrame,
                 calendar: DataFrame) -> DataFrame:
-    parts = [
-        orphans(fact, "city_id", d_city, "city_id", "f_sales.city_id"),
-        orphans(fact, "item_id", d_item, "item_id", "f_sales.item_id"),
-        orphans(fact, "customer_id", d_customer, "customer_id", "f_sales.customer_id"),
-        orphans(fact, "date_id", calendar, "date_id", "f_sales.date_id"),
-        orphans(d_customer, "city_id", d_city, "city_id", "d_customer.city_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Keys of the fact and of the customers that have no parent row, with the number of rows that use them.
+
+    The keys of all relations are counted as one stream and compared with all parents at once; NULL keys are no orphans.
+    """
+    def keys(df: DataFrame, **relations: str) -> DataFrame:
+        pairs = [F.struct(F.lit(name.replace('__', '.')).alias("relation"), F.col(c).cast("bigint").alias("key_id"))
+                 for name, c in relations.items()]
+        return df.select(F.explode(F.array(*pairs)).alias("_k")).select("_k.*").where(F.col("key_id").isNotNull())
+
+    used = keys(fact, f_sales__city_id="city_id", f_sales__item_id="item_id", f_sales__customer_id="customer_id",
+                f_sales__date_id="date_id").union(keys(d_customer, d_customer__city_id="city_id"))
+    parents = (keys(d_city, f_sales__city_id="city_id", d_customer__city_id="city_id").union(keys(d_item, f_sales__item_id="item_id"))
+               .union(keys(d_customer, f_sales__customer_id="customer_id")).union(keys(calendar, f_sales__date_id="date_id")))
+    counts = used.groupBy("relation", "key_id").agg(F.count(F.lit(1)).alias("child_rows"))
+    return counts.join(parents, ["relation", "key_id"], "left_anti")
 
 
 # (column, limit text, violation predicate) of every length and precision rule.

@@ -175,8 +175,7 @@ def null_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_violations(ctx.staged_lines, fact)
 
 
-def _star_schema(ctx: LandingContext):
-    lines, lf = ctx.staged_lines, ctx.landing
+def _star_schema(lines: DataFrame, lf: Landing):
     d_city, _ = dimensions.city_dimension(lines, lf.city_dim)
     d_item, _ = dimensions.item_dimension(lines, lf.item_dim)
     added, _ = dimensions.customer_dimension_insert(lines, lf.customer_dim)
@@ -187,9 +186,10 @@ def _star_schema(ctx: LandingContext):
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     ctx = LandingContext(spark, root)
-    d_city, d_item, d_customer = _star_schema(ctx)
-    fact = facts.sales_fact(ctx.staged_lines, ctx.calendar)
-    return quality.orphan_keys(fact, d_city, d_item, d_customer, ctx.calendar)
+    storage.shared_dir(spark)
+    lines = ctx.staged_lines.checkpoint()  # the dimensions and the fact all read them
+    d_city, d_item, d_customer = _star_schema(lines, ctx.landing)
+    return quality.orphan_keys(facts.signed_lines(lines, ctx.calendar), d_city, d_item, d_customer, ctx.calendar)
 
 
 def domain_violations(spark: SparkSession, root: str) -> DataFrame:
