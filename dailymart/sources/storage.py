@@ -1,9 +1,7 @@
-"""Writing warehouse tables as Parquet folders.
+"""Folders and files that jobs write.
 
-Parquet has no UPDATE or DELETE, so every write is one of three shapes:
-replacing whole day partitions (dynamic partition overwrite), replacing a whole
-snapshot, or writing a new version folder of a table that is then switched to by
-recording it in the load log. A plan never overwrites a path it reads.
+The warehouse itself is kept by `day_store`. Jobs that stage lines once for their own use replace whole
+day partitions here (dynamic partition overwrite). A plan never overwrites a path it reads.
 
 All folders live under a warehouse root that the caller names. Scratch work
 (checkpoints, fresh warehouses of one-off jobs) goes under the cluster's shared
@@ -79,23 +77,3 @@ def replace_days(df: DataFrame, path: str, partition: str = "ds", files_per_day:
         df = df.repartition(F.col(partition))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table at `path` (a snapshot or a new version folder)."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
-def create_empty(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> bool:
-    """Create an empty table with `schema` unless one exists; True when created."""
-    if read_or_none(spark, path, schema) is not None:
-        return False
-    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
-    return True
