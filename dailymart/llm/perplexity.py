@@ -75,18 +75,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(found), pa.array(counts[found])], names=["string", "n"])
 
 
-def _smoothed(counts: DataFrame) -> DataFrame:
-    """The discounted probability of each (string, n) after its context, and what is left to lower orders.
+def discount(counts: DataFrame, n: str = "n") -> Column:
+    """What is taken off a count for what was never seen: one value each for counts of 1, 2 and more.
 
-    The discounts for strings seen once, twice and more often follow from how many there are of each; they
-    are kept within bounds where a small corpus lacks some.
+    They follow from how many counts of 1 to 4 there are, and are kept within bounds where a small corpus lacks some.
     """
-    few = {r["n"]: r["of"] for r in counts.where("n < 5").groupBy("n").agg(F.count("*").alias("of")).collect()}
+    few = {r["n"]: r["of"] for r in counts.where(F.col(n) < 5).groupBy(F.col(n).alias("n")).agg(F.count("*").alias("of")).collect()}
     share = few.get(1, 0) / max(1, few.get(1, 0) + 2 * few.get(2, 0))
     cut = [min(k, max(0.1 * k, k - (k + 1) * share * few.get(k + 1, 0) / max(1, few.get(k, 0)))) for k in (1, 2, 3)]
-    discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+    return F.when(F.col(n) == 1, cut[0]).when(F.col(n) == 2, cut[1]).otherwise(cut[2])
+
+
+def _smoothed(counts: DataFrame) -> DataFrame:
+    """The discounted probability of each (string, n) after its context, and what is left to lower orders."""
     context = F.floor(F.col("string") / SYMBOLS)
-    own = counts.select("string", context.alias("context"), "n", discount.alias("cut"))
+    own = counts.select("string", context.alias("context"), "n", discount(counts).alias("cut"))
     totals = own.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("left"))
     return own.join(totals, "context").select(
         "string", "context", "n", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"), (F.col("left") / F.col("total")).alias("left"))

@@ -1,10 +1,11 @@
 """Perplexity of texts under an n-gram model of the words of trusted text.
 
-The chance of a word after another comes from how often trusted text has the pair, mixed with the chance of the
-word alone, which is mixed with the chance of its spelling under a model of characters. Each mixture can be
-written as the lower chance times a factor, so the logarithm of a text's chance is a sum: the spelling of
-its words, and a gain for each word and each pair that trusted text has. The gains are a table as large as the
-trusted text needs. Texts count their words and pairs, and these counts are joined with the gains.
+This is an interpolated modified Kneser-Ney model. The chance of a word after another comes from how often trusted
+text has the pair, mixed with the chance of the word alone. That comes from how many different words it follows,
+mixed with the chance of its spelling under a model of characters. Each mixture can be written as the lower chance
+times a factor, so the logarithm of a text's chance is a sum: the spelling of its words, and a gain for each word and
+each pair that trusted text has. The gains are a table as large as the trusted text needs, with which the words and
+pairs of all texts are joined. The start of a text counts as a word before its first, and the end as its last word.
 
 The most common words and pairs are in nearly every text. Their gains are sent to the tasks, so that no task of the
 join gets all texts; so is a filter that drops most of what trusted text never has. Neither changes a result.
@@ -20,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dailymart.llm.perplexity import KINDS, ORDER, SYMBOLS, TextModel
+from dailymart.llm.perplexity import KINDS, ORDER, SYMBOLS, TextModel, discount
 from dailymart.llm.words import Fingerprints, mixed, word_places
-from dailymart.sources.storage import shared_dir
+from dailymart.sources.storage import fresh_folder
 
 COMMON = 500_000
 FILTER_BITS = 27
@@ -31,14 +32,19 @@ USUAL_WORDS = 20
 
 _SPACE = int(KINDS[ord(" ")])
 _END = np.uint64(0x2545F4914F6CDD1D)
+_START = np.uint64(0x1B873593CC9E2D51)
 _PAIR = np.uint64(0xD1342543DE82EF95)
 
 
 class WordModel(NamedTuple):
-    """(key, gain) of all words and pairs of trusted text, the share left to spelling as a logarithm, and the spelling."""
+    """(key, gain, n) of all words and pairs of trusted text, and the spelling.
+
+    `left` is the logarithm of the share left to spelling, `start` the gain of the start of a text.
+    """
 
     gains: DataFrame
     left: float
+    start: float
     spelling: TextModel
 
 
@@ -68,56 +74,62 @@ def _words(texts: pa.Array, logs: np.ndarray) -> Iterator[tuple[int, np.ndarray,
 
 
 def _pairs(row: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of words that another follows in their text, and the keys of these pairs."""
-    at = np.flatnonzero(row[1:] == row[:-1])
-    return at, mixed(word[at] * _PAIR + word[at + 1])
+    """The word before each word in its text, and the keys of these pairs."""
+    before = np.roll(word, 1)
+    before[np.diff(row, prepend=-1) > 0] = _START
+    return before, mixed(before * _PAIR + word)
 
 
 def _count(logs: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Words (without `next`) and pairs of words with their counts."""
+    """Pairs of words with their counts, and each word's spelling in a row without `before`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, row, word, spelling in _words(batch.column(0), logs):
-                at, pair = _pairs(row, word)
-                _, one, n = np.unique(word, return_index=True, return_counts=True)
-                _, two, m = np.unique(pair, return_index=True, return_counts=True)
+                before, pair = _pairs(row, word)
+                _, two, n = np.unique(pair, return_index=True, return_counts=True)
+                _, one = np.unique(word, return_index=True)
+                single = np.arange(len(two) + len(one)) >= len(two)
+                both = np.concatenate([two, one])
                 yield pa.record_batch([
-                    pa.array(np.concatenate([word[one], word[at[two]]]).view(np.int64)),
-                    pa.array(np.concatenate([word[one], word[at[two] + 1]]).view(np.int64), mask=np.arange(len(one) + len(two)) < len(one)),
-                    pa.array(np.concatenate([n, m])), pa.array(np.concatenate([spelling[one], np.zeros(len(two))]))],
-                    names=["word", "next", "n", "spelling"])
+                    pa.array(before[both].view(np.int64), mask=single), pa.array(word[both].view(np.int64)),
+                    pa.array(np.concatenate([n, np.zeros(len(one), np.int64)]), mask=single),
+                    pa.array(spelling[both].astype(np.float32), mask=~single)], names=["before", "word", "n", "spelling"])
 
     return count
 
 
-def _discount(counts: DataFrame) -> float:
-    """What is taken off each count for what was never seen, from how many were seen once and twice."""
-    once, twice = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+def _stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table, written once as Parquet: it is read several times, and takes less room than a checkpoint."""
+    path = fresh_folder(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def train(trusted: DataFrame, spelling: TextModel, text: str = "text") -> WordModel:
-    """Count the words and pairs of all trusted text."""
-    shared_dir(trusted.sparkSession)
-    counts = (trusted.select(text).mapInArrow(_count(spelling.logs), "word bigint, next bigint, n bigint, spelling double")
-              .groupBy("word", "next").agg(F.sum("n").alias("n"), F.max("spelling").alias("spelling")).checkpoint())
-    words, pairs = counts.where("next IS NULL").drop("next"), counts.where("next IS NOT NULL").drop("spelling")
-    cut, pair_cut = _discount(words), _discount(pairs)
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    left = cut * kinds / total if total else 1.0
-    own = (F.col("n") - cut) / max(1, total)
-    spelled = left * F.exp("spelling")
-    chances = words.select("word", (own + spelled).alias("p"), (F.log(own + spelled) - F.log(F.lit(left)) - F.col("spelling")).alias("gain"))
-    before = pairs.groupBy("word").agg((F.count("*") * pair_cut).alias("spare"), F.sum("n").alias("total"))
+    """Count the pairs of words of all trusted text. Without any, spelling alone gives the chances."""
+    counts = _stored(trusted.select(text).mapInArrow(_count(spelling.logs), "before bigint, word bigint, n bigint, spelling float")
+                     .groupBy("before", "word").agg(F.sum("n").alias("n"), F.max("spelling").alias("spelling")), "word-pairs")
+    pairs = counts.where("before IS NOT NULL").drop("spelling")
+    cut = discount(pairs)
+    contexts = pairs.groupBy(F.col("before").alias("word")).agg(F.sum(cut).alias("spare"), F.sum("n").alias("total"))
+    # A word counts once for each different word that it follows, so one that only stands in a fixed phrase is rare elsewhere.
+    follows = counts.groupBy("word").agg(F.count("before").alias("kinds"), F.sum("n").alias("n"), F.max("spelling").alias("spelling"))
+    words = _stored(follows.join(contexts, "word", "full"), "words")
+    known = words.where("kinds > 0")
+    word_cut = discount(known, "kinds")
+    total, spare = known.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum(word_cut), F.lit(0.0))).first()
+    left = spare / total if total else 1.0
+    chance = (F.col("kinds") - word_cut) / max(1, total) + left * F.exp("spelling")
     # Each word but the end has one after it, so what it leaves to the chances of single words counts with the word.
-    single = chances.join(before, "word", "left").select(
-        "word", "p", "spare", (F.col("gain") + F.coalesce(F.log(F.col("spare") / F.col("total")), F.lit(0.0))).alias("gain")).checkpoint()
-    double = (pairs.join(single.select("word", "spare"), "word")
-              .join(single.select(F.col("word").alias("next"), "p"), "next")
-              .select(_pair_key(F.col("word"), F.col("next")).alias("key"),
-                      F.log1p((F.col("n") - pair_cut) / (F.col("spare") * F.col("p"))).alias("gain"), "n"))
-    ones = single.join(words.select("word", "n"), "word").select(F.col("word").alias("key"), "gain", "n")
-    return WordModel(ones.union(double).checkpoint(), float(np.log(left)), spelling)
+    passed_on = F.coalesce(F.log(F.col("spare") / F.col("total")), F.lit(0.0))
+    single = known.select(F.col("word").alias("key"), (F.log(chance) - F.log(F.lit(left)) - F.col("spelling") + passed_on).alias("gain"), "n")
+    double = (pairs.join(words.select(F.col("word").alias("before"), "spare"), "before")
+              .join(known.select("word", chance.alias("p")), "word")
+              .select(_pair_key(F.col("before"), F.col("word")).alias("key"),
+                      F.log1p((F.col("n") - cut) / (F.col("spare") * F.col("p"))).alias("gain"), "n"))
+    gains = _stored(single.union(double).select("key", F.col("gain").cast("float"), "n"), "word-gains")
+    start = words.where(F.col("word") == int(_START.view(np.int64))).select(passed_on).first()
+    return WordModel(gains, float(np.log(left)), start[0] if start else 0.0, spelling)
 
 
 def _pair_key(word: Column, following: Column) -> Column:
@@ -145,43 +157,41 @@ def score(docs: DataFrame, model: WordModel, text: str = "text", common_keys: in
 
     The end of a text counts as a word. Both are NULL for texts without words.
     """
-    shared_dir(docs.sparkSession)
     common = model.gains.orderBy(F.desc("n"), "key").limit(common_keys).select("key", "gain").toArrow().sort_by("key")
     keys, gains = (common[c].to_numpy() for c in ("key", "gain"))
-    bits, logs, left = _filter(model.gains), model.spelling.logs, model.left
+    bits, logs, left, start = _filter(model.gains), model.spelling.logs, model.left, model.start
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column(0).to_numpy(zero_copy_only=False)
             for first, row, word, spelling in _words(batch.column(1), logs):
-                at, pair = _pairs(row, word)
-                key, of = np.concatenate([word, pair]), np.concatenate([row, row[at]])
+                key, of = np.concatenate([word, _pairs(row, word)[1]]), np.concatenate([row, row])
                 slot = (key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 maybe = np.flatnonzero((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
                 key, of = key[maybe].view(np.int64), of[maybe]
                 near = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
                 known = keys[near] == key if len(keys) else np.zeros(len(key), dtype=bool)
                 rows = row[-1] + 1
-                sure = np.bincount(row, spelling + left, rows) + np.bincount(of[known], gains[near[known]], rows)
+                sure = np.bincount(row, spelling + left, rows) + np.bincount(of[known], gains[near[known]], rows) + start
                 n = np.bincount(row, minlength=rows)
                 some = np.flatnonzero(n)
                 key, of = key[~known], of[~known]
+                # What is known of a text already has the text's name for its key, so that such rows are spread as well.
+                name = names[first + np.concatenate([some, of])]
+                open_keys = np.arange(len(name)) >= len(some)
                 yield pa.record_batch([
-                    pa.array(names[first + np.concatenate([some, of])]),
-                    pa.array(np.concatenate([np.zeros(len(some), np.int64), key]), mask=np.arange(len(some) + len(of)) < len(some)),
-                    pa.array(np.concatenate([sure[some], np.zeros(len(of))]), mask=np.arange(len(some) + len(of)) >= len(some)),
-                    pa.array(np.concatenate([n[some], np.zeros(len(of), np.int64)]), mask=np.arange(len(some) + len(of)) >= len(some))],
+                    pa.array(name), pa.array(np.concatenate([name[:len(some)], key])),
+                    pa.array(np.concatenate([sure[some], np.zeros(len(of))]), mask=open_keys),
+                    pa.array(np.concatenate([n[some], np.zeros(len(of), np.int64)]), mask=open_keys)],
                     names=["name", "key", "sure", "n"])
 
     name = F.xxhash64(text)
-    parts = docs.select(name.alias("name"), text).mapInArrow(count, "name bigint, key bigint, sure double, n bigint").checkpoint()
-    joined = parts.where("key IS NOT NULL").select("name", "key").join(model.gains.select("key", "gain"), "key")
+    parts = docs.select(name.alias("name"), text).mapInArrow(count, "name bigint, key bigint, sure double, n bigint")
+    gain = F.when(F.col("sure").isNull(), F.col("gain"))
     # Copies of a text add up, and are divided by their number.
-    sums = (parts.where("key IS NULL").select("name", "sure", "n", F.lit(1).alias("copies"))
-            .union(joined.select("name", "gain", F.lit(0), F.lit(0))).groupBy("name")
-            .agg(F.sum("sure").alias("sum"), F.sum("n").alias("n"), F.sum("copies").alias("copies")))
-    found = sums.select(F.col("name").alias("_name"), (-F.col("sum") / F.col("copies")).alias("loss"),
-                        (F.col("n") / F.col("copies")).cast("long").alias("n_words"))
+    found = (parts.join(model.gains.select("key", "gain"), "key", "left").groupBy(F.col("name").alias("_name"))
+             .agg((-F.sum(F.coalesce("sure", gain, F.lit(0.0))) / F.count("n")).alias("loss"),
+                  (F.sum("n") / F.count("n")).cast("long").alias("n_words")))
     own = [c for c in docs.columns if c not in ("loss", "n_words", text)]
     return docs.select(*own, name.alias("_name")).join(found, "_name", "left").drop("_name")
 

@@ -343,33 +343,36 @@ def test_losses_of_word_pairs_equal_brute_force(spark, common_keys):
     got = by_id(word_model.score(frame(spark, texts), word_model.train(frame(spark, good), chars), common_keys=common_keys))
 
     def spelled(word):
-        kinds = perplexity.KINDS[list(f"   {word} ".encode())].tolist()
-        return np.exp(sum(chars.logs[sum(k * perplexity.SYMBOLS ** (3 - j) for j, k in enumerate(kinds[i:i + 4]))] for i in range(len(kinds) - 3)))
+        signs = perplexity.KINDS[list(f"   {word} ".encode())].tolist()
+        return np.exp(sum(chars.logs[sum(k * perplexity.SYMBOLS ** (3 - j) for j, k in enumerate(signs[i:i + 4]))] for i in range(len(signs) - 3)))
 
-    single = Counter(w for t in good for w in [*t.split(), ""])
-    pairs = Counter(p for t in good for p in zip(t.split(), [*t.split()[1:], ""], strict=True))
+    def follow(text):
+        return list(zip([None, *text.split()], [*text.split(), ""], strict=True))  # None starts a text, "" ends it
 
-    def discount(counts):
-        once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
-        return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+    pairs = Counter(p for t in good for p in follow(t))
+    kinds = Counter(w for _, w in pairs)
 
-    def alone(word):
-        cut = discount(single)
-        return (max(0, single[word] - cut) + cut * len(single) * spelled(word)) / single.total()
+    def discounts(counts):
+        of = Counter(counts.values())
+        share = of[1] / max(1, of[1] + 2 * of[2])
+        return [0, *(min(k, max(0.1 * k, k - (k + 1) * share * of[k + 1] / max(1, of[k]))) for k in (1, 2, 3))]
+
+    def mixture(n, counts, cuts, lower):
+        return (n - cuts[min(n, 3)] + sum(cuts[min(m, 3)] for m in counts) * lower) / sum(counts)
+
+    pair_cuts, word_cuts = discounts(pairs), discounts(kinds)
 
     def after(word, following):
-        seen = {b: n for (a, b), n in pairs.items() if a == word}
-        if not seen:
-            return alone(following)
-        cut = discount(pairs)
-        return (max(0, seen.get(following, 0) - cut) + cut * len(seen) * alone(following)) / sum(seen.values())
+        alone = mixture(kinds[following], kinds.values(), word_cuts, spelled(following))
+        seen = [n for (a, _), n in pairs.items() if a == word]
+        return mixture(pairs[word, following], seen, pair_cuts, alone) if seen else alone
 
     for i, text in enumerate(texts):
         own_words = (text or "").split()
         if not own_words:
             assert got[i]["loss"] is None and got[i]["n_words"] is None
             continue
-        chances = [alone(own_words[0]), *map(after, own_words, [*own_words[1:], ""])]
+        chances = [after(*pair) for pair in follow(text)]
         assert got[i]["n_words"] == len(chances) and np.isclose(got[i]["loss"], -np.log(chances).sum(), rtol=1e-4)
     assert got[3]["loss"] < got[4]["loss"]  # the same words in an order that trusted text does not have
 
