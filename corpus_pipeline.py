@@ -16,6 +16,9 @@ All but the last stage keep the columns of the documents:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ MIN_LANGUAGE_SCORE = 0.4
 #: Bytes of the shortest passage that counts as repeated: fewer than 50 words have.
 PASSAGE_BYTES = 200
 LEAK_WORDS = 6
+#: Documents are whole texts, so a batch of them is far larger than one of usual rows.
+BATCH_ROWS = 500
 
 
 #: Where a packed document has its text.
@@ -86,11 +91,24 @@ STAGES = [
 ]
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Pass BATCH_ROWS rows at a time to Python, as a task holds its batch several times over; the setting is put back."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """The mixed training documents made from a folder's `documents` and `benchmark` tables."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        path = fresh_folder(spark, name)
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with _small_batches(spark):
+        for name, stage in STAGES:
+            path = fresh_folder(spark, name)
+            stage(spark, docs, folder).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
