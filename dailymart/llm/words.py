@@ -27,7 +27,6 @@ _SEPARATORS = {kind: _separators(kind) for kind in (True, False)}
 _BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
-@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd base modulo 2^64, and their inverses."""
     both = []
@@ -38,6 +37,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+#: Kept for as long as a worker lives, so only for parts of the usual size.
+_usual_powers = lru_cache(maxsize=1)(_powers)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit value over all its bits."""
     values = values ^ (values >> np.uint64(32))
@@ -57,7 +60,8 @@ class Fingerprints:
     """Hashes of any parts of some bytes, each in constant time from running sums."""
 
     def __init__(self, data: np.ndarray):
-        power, self._inverse = _powers(max(2 * CHUNK_BYTES, 1 << int(len(data)).bit_length()))
+        usual = 2 * CHUNK_BYTES
+        power, self._inverse = _usual_powers(usual) if len(data) < usual else _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[data] * power[:len(data)], out=self._sums[1:])
 
