@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailymart import schemas
-from dailymart.plans import corrections
+from dailymart.plans import corrections, keyed_lines
 from dailymart.plans import warehouse as wh
 from dailymart.sources.day_store import LoadConflict
 
@@ -135,3 +135,14 @@ def test_day_by_day_staging_in_any_order(spark, scratch_dir):
     corrections.stage_day_by_day(own.store, own.landing, [DAYS[2], DAYS[0], DAYS[3], DAYS[2], DAYS[1]])
     assert rows(own, "order_quarantine", "uniq_id", "ds") == [("a", d) for d in DAYS[1:]]
     assert own.table("staged_orders").count() == 17
+
+
+def test_lookups_open_few_folders_after_many_loads(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(keyed_lines, "LOOSE_LOADS", 1)
+    orders = [x for d in DAYS for x in usual(d)] + [line("a", d, 8, 1) for d in DAYS]
+    own = house(spark, scratch_dir, orders)
+    corrections.stage_day_by_day(own.store, own.landing, [DAYS[3], DAYS[2], DAYS[1], DAYS[0], DAYS[2]])
+    assert rows(own, "order_quarantine", "uniq_id", "ds") == [("a", d) for d in DAYS[1:]]
+    assert own.table("staged_orders").count() == 17
+    gathered = own.store.state().days[own.orders.keys_table]
+    assert gathered and len(set(gathered.values())) < len(gathered)
