@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailymart import schemas
+from dailymart.operators import staging
 from dailymart.plans import corrections, keyed_lines
 from dailymart.plans import warehouse as wh
 from dailymart.sources.day_store import LoadConflict
@@ -146,3 +147,16 @@ def test_lookups_open_few_folders_after_many_loads(spark, scratch_dir, monkeypat
     assert own.table("staged_orders").count() == 17
     gathered = own.store.state().days[own.orders.keys_table]
     assert gathered and len(set(gathered.values())) < len(gathered)
+
+
+def test_only_repeated_keys_are_compared(spark, scratch_dir):
+    orders = [x for d in DAYS for x in usual(d)] + [line("a", d, 8, 1) for d in DAYS] + [line("big", DAYS[0], 9, 1, amount=10 ** 9)]
+    own = house(spark, scratch_dir, orders)
+    given, days = own.landing.orders, spark.createDataFrame([(d,) for d in DAYS], "ds date")
+    alone, rest = staging.split_repeats(given)
+    assert (alone.count(), {r["uniq_id"] for r in rest.collect()}) == (17, {"a"})
+    columns = ("uniq_id", "ds", "row_label", "status", "outcome")
+    found, want = (sorted(map(tuple, df.select(*columns).collect())) for df in (
+        staging.order_outcomes(given, days, own.landing.landed_files),
+        staging.with_outcomes(staging.classify_order_lines(given, days, own.landing.landed_files))))
+    assert found == want
