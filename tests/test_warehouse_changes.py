@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailymart import schemas
-from dailymart.operators import staging
+from dailymart.operators import facts, staging
 from dailymart.plans import corrections, keyed_lines
 from dailymart.plans import warehouse as wh
-from dailymart.sources.day_store import LoadConflict
+from dailymart.sources.day_store import LoadConflict, days_together
 
 DAYS = [dt.date(2024, 3, d) for d in (1, 2, 3, 4)]
 NAMED = {"d_city": "city_dim", "d_item": "item_dim", "d_customer": "customer_dim"}
@@ -160,3 +160,20 @@ def test_only_repeated_keys_are_compared(spark, scratch_dir):
         staging.order_outcomes(given, days, own.landing.landed_files),
         staging.with_outcomes(staging.classify_order_lines(given, days, own.landing.landed_files))))
     assert found == want
+
+
+def test_days_are_moved_once_at_most(spark, scratch_dir):
+    orders = [x for d in DAYS for x in usual(d)] + [line("a", d, 8, 1) for d in DAYS]
+    kept = []
+    for place, parts in (("together", 1), ("scattered", 7)):
+        own = house(spark, f"{scratch_dir}/{place}", orders)
+        own.landing.use_table("order_log", own.landing.orders.repartition(parts, "uniq_id"))
+        assert days_together(own.landing.orders) == (parts == 1)
+        own.load(DAYS)
+        kept.append(contents(own))
+    assert kept[0] == kept[1] and len(kept[0]["staged_orders"]) == 17
+    lines, calendar = own.table("staged_orders"), own.table("d_calendar")
+    whole = facts.sales_fact(lines, calendar, parts_per_day=1)
+    assert sorted(whole.collect()) == sorted(facts.sales_fact(lines, calendar, parts_per_day=3).collect()) == sorted(facts.sales_fact(lines, calendar).collect())
+    plan = facts.sales_fact(lines, calendar, parts_per_day=1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
