@@ -177,3 +177,8 @@ def test_days_are_moved_once_at_most(spark, scratch_dir):
     assert sorted(whole.collect()) == sorted(facts.sales_fact(lines, calendar, parts_per_day=3).collect()) == sorted(facts.sales_fact(lines, calendar).collect())
     plan = facts.sales_fact(lines, calendar, parts_per_day=1)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_only_lines_with_a_changed_key_are_looked_up(spark):
+    stored, changed = (spark.createDataFrame([(k,) for k in keys], "uniq_id string") for keys in ("abcd", "cde"))
+    assert sorted(r[0] for r in staging.sharing_keys(stored, changed).collect()) == ["c", "d"]
