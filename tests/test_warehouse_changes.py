@@ -179,6 +179,21 @@ def test_days_are_moved_once_at_most(spark, scratch_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_the_stored_fact_is_written_where_its_lines_are(spark, scratch_dir):
+    own = house(spark, scratch_dir, [x for d in DAYS for x in usual(d)])
+    own.load(DAYS)
+    lines, calendar = own.table("staged_orders"), own.table("d_calendar")
+    fact = facts.labelled_sales_fact(lines, calendar)
+    assert "Exchange hashpartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
+    assert sorted(fact.collect(), key=str) == sorted(own.table("f_sales").collect(), key=str)
+    counted = facts.sales_fact(lines, calendar)
+    assert sorted(fact.drop("id").collect(), key=str) == sorted(counted.drop("id").collect(), key=str)
+    assert fact.select("id").distinct().count() == lines.count() > 0
+    # Labels without room in an id.
+    far = lines.withColumn("row_label", F.col("row_label") + facts.ID_DAY_SPAN)
+    assert sorted(facts.labelled_sales_fact(far, calendar).collect(), key=str) == sorted(counted.collect(), key=str)
+
+
 def test_only_lines_with_a_changed_key_are_looked_up(spark):
     stored, changed = (spark.createDataFrame([(k,) for k in keys], "uniq_id string") for keys in ("abcd", "cde"))
     assert sorted(r[0] for r in staging.sharing_keys(stored, changed).collect()) == ["c", "d"]
