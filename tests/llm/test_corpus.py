@@ -21,6 +21,7 @@ from dailymart.llm import (
     word_model,
 )
 from dailymart.llm.suffix_arrays import suffix_array
+from dailymart.llm.words import Fingerprints
 
 ODD = [None, "", " \n\t", "x", "é" * 3, "word " * 3000, "\x00", "...", "12 34"]
 
@@ -460,3 +461,11 @@ def test_articles_in_divisions_of_doubtful_names_stay(spark, start):
               f"<div hidden>{' '.join(words(99, 9))}</div></body>") for i in range(6)]
     got = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["main_text"] for r in got} == {i: " ".join(words(70 + i, 50)) for i in range(6)}
+
+
+def test_hashes_of_small_parts_need_little_memory():
+    data = np.random.default_rng(5).integers(0, 256, 300_000, dtype=np.uint8)
+    at = np.arange(0, 900, 50)
+    small = Fingerprints(data[:1000])
+    assert small._inverse.nbytes <= 1 << 20
+    assert (small(at, at + 40) == Fingerprints(data)(at, at + 40)).all()
