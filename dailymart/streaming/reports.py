@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from dailymart import schemas
 from dailymart.functions.columns import signed_amount
 from dailymart.operators import retention
+from dailymart.operators.staging import split_repeats
 from dailymart.schemas import GATE_MIN_CUSTOMERS_EXCLUSIVE
 from dailymart.streaming.changelog import ChangeLog, run_available
 
@@ -40,7 +41,8 @@ def first_copies(stream: DataFrame, key: str = "uniq_id", order: tuple[str, ...]
     """
     rest = [c for c in stream.columns if c != key and c not in order]
     first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_first")
-    return stream.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *rest)])
+    # Repeats within a batch are few, so lines are brought together as they are, not sorted to combine them first.
+    return stream.repartition(key).groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *rest)])
 
 
 def _schema_of(df: DataFrame, columns) -> T.StructType:
@@ -53,7 +55,10 @@ def order_dedup(spark: SparkSession, stream: DataFrame, folder: str) -> DataFram
     columns = [c for c in stream.columns]
     log = ChangeLog(spark, f"{folder}/changes", ["uniq_id"], _schema_of(kept, columns))
     run_available(kept.select(*columns), log.write_batch, f"{folder}/checkpoint")
-    return log.current()
+    # Few keys come again in a later batch; all other lines are final as they were written.
+    alone, again = split_repeats(log.changes())
+    current = log.current(again)
+    return current if alone is None else current.unionByName(alone.select(*current.columns))
 
 
 def activity_counts(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:

@@ -78,6 +78,27 @@ def test_dedup_and_reports_survive_a_restart(spark):
     assert schemas.RETENTION.fieldNames() == retention.customer_retention(everything).columns
 
 
+def test_state_of_a_stream_lies_on_disk(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    _write_days(spark, f"{tmp_path}/input", [dt.date(2024, 5, 1)], 1_700_000_000)
+    schema = spark.read.parquet(f"{tmp_path}/input").drop("day").schema
+    reports.order_dedup(spark, reports.file_stream(spark, f"{tmp_path}/input", schema), str(tmp_path))
+    settings = (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDBStateStoreProvider" in settings
+    assert spark.conf.get(provider) == before
+
+
+def test_a_repeat_in_a_later_batch_does_not_replace_the_first_copy(spark, tmp_path):
+    days = [dt.date(2024, 5, 1) + dt.timedelta(days=i) for i in range(4)]
+    for day in days:  # "once-..." comes on one day, "again" and NULL on all
+        rows = [(day, i, key) for i, key in enumerate(("again", f"once-{day}", None))]
+        spark.createDataFrame(rows, "ds date, row_label long, uniq_id string").coalesce(1).write.parquet(f"{tmp_path}/input/day={day}")
+    stream = reports.file_stream(spark, f"{tmp_path}/input", spark.read.parquet(f"{tmp_path}/input").drop("day").schema)
+    found = sorted(reports.order_dedup(spark, stream, str(tmp_path)).select("uniq_id", "ds").collect(), key=str)
+    assert found == sorted([("again", days[0]), (None, days[0]), *[(f"once-{d}", d) for d in days]], key=lambda r: f"Row(uniq_id={r[0]!r}, ds={r[1]!r})")
+
+
 def _by_key(key, *order):
     from pyspark.sql import Window
 
