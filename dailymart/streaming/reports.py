streaming_retention: sum what batches add instead of keeping a second state

Symptom: Most CPU of the stream went into counts per week, customer and item that were kept twice, in the state store and in the sink's log.
Evidence: Over 0.10 GB the query took 684 CPU seconds a GB (JVM CPU 655, GC 20); every batch looked keys up in the state store and then sorted whole rows of the log to find each key's latest.
Fix: The sink stores what a batch adds to the counts and sums the weeks that the batch changed, by plain hash aggregation. The stream itself keeps no state. Folders of earlier versions cannot be resumed: Spark refuses their checkpoint, so start with a new folder.
Effect: at 1 GB of input CPU 2465 -> 980 s, shuffle 5.30 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 177 -> 168 MB; at 6 GB of input CPU 6584 -> 2827 s, shuffle 32.07 -> 30.71 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 8.90 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2429 -> 901 s, shuffle 5.11 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.51 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,14 +7,13 @@ Running it again with the same folder resumes from the checkpoint: batches
 already committed are not read again, and a batch cut off halfway is replayed
 into the same change-log folder.
 
-State is keyed: the first copy per line key, the distinct (day, customer) pairs,
-the running totals per date, and the per (week, customer, item) retention counts.
-None of it is ever collected to one task.
+State is keyed: the first copy per line key, the distinct (day, customer) pairs
+and the running totals per date. Retention keeps none: its log holds what each batch
+adds per (week, customer, item). None of it is ever collected to one task.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from dailymart.functions.columns import signed_amount
 from dailymart.operators import retention
 from dailymart.operators.staging import split_repeats
 from dailymart.schemas import GATE_MIN_CUSTOMERS_EXCLUSIVE
-from dailymart.streaming.changelog import ChangeLog, run_available
+from dailymart.streaming.changelog import BATCH_COLUMN, ChangeLog, run_available
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -108,26 +107,26 @@ def step1_columns(df: DataFrame) -> DataFrame:
 def retention_stream(spark: SparkSession, staged: DataFrame, folder: str) -> DataFrame:
     """Weekly retention per item kept current as staged lines arrive.
 
-    The stream keeps the per (week, customer, item) counts in state and emits the
-    keys each batch touches. The sink stores them per week, then recomputes and
-    publishes the retention rows of exactly the (week, item) pairs that changed.
+    The sink stores what each batch adds to the per (week, customer, item) counts, by week.
+    Their sums over all batches are the counts so far, from which it recomputes and publishes
+    the retention rows of exactly the (week, item) pairs that the batch changed.
     """
-    step1 = step1_columns(retention.customer_period_orders(staged))
-    state = ChangeLog(spark, f"{folder}/state", ["period_id", "customer_id", "item_id"], STEP1,
-                      partition_by=["period_id"])
+    keys = ["period_id", "customer_id", "item_id"]
+    added = ChangeLog(spark, f"{folder}/state", keys, STEP1, partition_by=["period_id"])
     published = ChangeLog(spark, f"{folder}/published", ["period_id", "item_id"], schemas.RETENTION)
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
-        state.write_batch(updates, batch_id)
-        touched = updates.select("period_id", "item_id").distinct()
-        weeks = [r["period_id"] for r in touched.select("period_id").distinct().collect()]
+    def sink(lines: DataFrame, batch_id: int) -> None:
+        added.write_batch(step1_columns(retention.customer_period_orders(lines)), batch_id)
+        changes = added.changes()
+        new = changes.where(F.col(BATCH_COLUMN) == batch_id)
+        weeks = [r["period_id"] for r in new.select("period_id").distinct().collect()]
         if weeks:
-            current = state.current(state.changes().where(F.col("period_id").isin(weeks)))
-            affected = current.join(touched, ["period_id", "item_id"], "left_semi")
+            sums = [F.sum(c).alias(c) for c in STEP1.fieldNames() if c not in keys]
+            current = step1_columns(changes.where(F.col("period_id").isin(weeks)).groupBy(*keys).agg(*sums))
+            affected = current.join(new.select("period_id", "item_id").distinct(), ["period_id", "item_id"], "left_semi")
             rows = retention.retention_from_customer_orders(affected, ["period_id"], "weekly")
             published.write_batch(rows, batch_id)
-        updates.unpersist()
 
-    run_available(step1, sink, f"{folder}/checkpoint")
+    columns = ("date_time", "customer_id", "item_id", "status", "payment_amount")
+    run_available(staged.select(*columns), sink, f"{folder}/checkpoint", output_mode="append")
     return published.current()

@@ -99,6 +99,26 @@ def test_a_repeat_in_a_later_batch_does_not_replace_the_first_copy(spark, tmp_pa
     assert found == sorted([("again", days[0]), (None, days[0]), *[(f"once-{d}", d) for d in days]], key=lambda r: f"Row(uniq_id={r[0]!r}, ds={r[1]!r})")
 
 
+def test_retention_stores_what_each_batch_adds_and_keeps_no_other_state(spark, tmp_path):
+    days = [dt.date(2024, 5, 6), dt.date(2024, 5, 7)]  # of one week
+    for k, day in enumerate(days):
+        when = dt.datetime.combine(day, dt.time(9))
+        rows = [(when, 1, 10, "shipped", Decimal("5.00")), (when, None, 10, "refunded", Decimal("2.00")),
+                (when, 2 + k, 11, None, None), (when, 3, None, "shipped", Decimal("1.00")), (None, 1, 10, "shipped", Decimal("1.00"))]
+        path = f"{tmp_path}/input/day={day}"
+        spark.createDataFrame(rows, "date_time timestamp_ntz, customer_id long, item_id long, status string, "
+                                    "payment_amount decimal(10,2)").coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_700_000_000 + k, 1_700_000_000 + k))
+    lines = spark.read.parquet(f"{tmp_path}/input").drop("day")
+    found = reports.retention_stream(spark, reports.file_stream(spark, f"{tmp_path}/input", lines.schema), str(tmp_path))
+    # Lines without a time or an item belong to no row.
+    assert _sorted(found) == _sorted(retention.customer_retention(lines.where("date_time is not null and item_id is not null")))
+    added = spark.read.parquet(f"{tmp_path}/state").where("customer_id = 1 and period_id is not null")
+    assert _sorted(added.select("batch_id", "order_count")) == [(0, 1), (1, 1)]
+    assert not os.path.exists(f"{tmp_path}/checkpoint/state")
+
+
 def _by_key(key, *order):
     from pyspark.sql import Window
 
